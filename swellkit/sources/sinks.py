@@ -44,3 +44,12 @@ def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
     spark.catalog.createTable(name, path=path, source=fmt)
     if partitioned:
         spark.catalog.recoverPartitions(name)
+
+
+def register_partitioned_table(spark: SparkSession, name: str, path: str, schema: str, partition_col: str) -> None:
+    """Expose a partitioned Parquet folder as a catalog table with a declared schema
+    and discover its partitions."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    location = path.replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{location}'")
+    spark.catalog.recoverPartitions(name)
