@@ -19,7 +19,14 @@ def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = N
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite a CSV folder with a header row; NULL is written as an empty field
     and an empty string as a quoted empty field, so both survive a read."""
-    df.write.mode("overwrite").option("header", "true").option("emptyValue", '""').csv(path)
+    (
+        df.write.mode("overwrite")
+        .option("header", "true")
+        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .csv(path)
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
