@@ -33,7 +33,7 @@ pairs AS (SELECT * FROM pair_distance WHERE distance_km <= 500)
 _STATION_WAVES = """
 station_valid AS (
     SELECT r.*, s.name AS location_name
-    FROM wave_readings r JOIN stations s ON r.location = s.station_key
+    FROM scored_readings r JOIN stations s ON r.location = s.station_key
     WHERE r.wave_height_m IS NOT NULL
 ),
 waves AS (
@@ -68,14 +68,16 @@ seismic_scored AS (
 )
 """
 
+_READINGS = "scored_readings AS (SELECT * FROM wave_readings)"
+
 PEAK_MAGNITUDE = f"""
-WITH {_STATION_WAVES}
+WITH {_READINGS}, {_STATION_WAVES}
 SELECT location_name, location_key, max_h AS max_wave_height_m, max_wave_height_ft, pct_of_nazare, pct_of_lituya
 FROM wave_parts
 """
 
 SURFABLE_FREQUENCY = f"""
-WITH {_STATION_WAVES}
+WITH {_READINGS}, {_STATION_WAVES}
 SELECT location_name, location_key, total_readings, surfable_readings, surfable_pct, avg_wave_height_m
 FROM wave_parts
 """
@@ -86,7 +88,7 @@ SELECT location, total_seismic_events, max_magnitude, avg_magnitude, seismic_sco
 """
 
 SCORE_COMPONENTS = f"""
-WITH {_STATION_QUAKES}, {_SEISMIC}, {_STATION_WAVES}
+WITH {_READINGS}, {_STATION_QUAKES}, {_SEISMIC}, {_STATION_WAVES}
 SELECT w.location_name, w.location_key, w.max_wave_height_ft, w.pct_of_nazare, w.surfable_pct,
        coalesce(s.total_seismic_events, 0) AS total_seismic_events, coalesce(s.seismic_score, 0.0) AS seismic_score
 FROM wave_parts w LEFT JOIN seismic_scored s ON w.location_key = s.location
@@ -118,10 +120,16 @@ scores AS (
 )
 """
 
-SURF_SCORE = f"WITH {_SURF_SCORE} SELECT * FROM scores"
+SURF_SCORE = f"WITH {_READINGS}, {_SURF_SCORE} SELECT * FROM scores"
+
+
+def surf_score_over(readings_sql: str) -> str:
+    """The flagship score over the readings a SELECT statement gives."""
+    return f"WITH scored_readings AS ({readings_sql}), {_SURF_SCORE} SELECT * FROM scores"
+
 
 LEADERBOARD = f"""
-WITH {_SURF_SCORE}
+WITH {_READINGS}, {_SURF_SCORE}
 SELECT CAST(row_number() OVER (ORDER BY rank, location_key) AS INTEGER) AS position, location_key, location_name,
        surf_potential_score, pct_of_nazare, rank
 FROM scores
