@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from swellkit.session import cut_lineage
+
 
 def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], name: str) -> DataFrame:
     """Number rows 1, 2, ... within each group in the given order.
@@ -22,7 +24,9 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], na
     sort_keys = [F.col(c).asc() for c in group_cols] + list(order)
     ranged = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys)
     pid = F.spark_partition_id()
-    located = ranged.withColumns({"_pid": pid, "_pos": F.monotonically_increasing_id()})
+    # Task ids and positions are fixed once: the rows are checkpointed, so the size
+    # table and the join below read the same numbering even if a task is re-run.
+    located = cut_lineage(ranged.withColumns({"_pid": pid, "_pos": F.monotonically_increasing_id()}))
     sizes = located.groupBy("_pid", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
     )
