@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MODEL_ORDER = ["linear_regression", "random_forest", "gradient_boosting"]
+# Candidate thresholds per feature for the tree models. Finer than Spark's default of
+# 32, so splits come close to an exhaustive threshold search on these few thousand
+# monthly rows.
+TREE_BINS = 128
 
 
 def as_vectors(rows: DataFrame, col: str = "features", keep: list[int] | None = None) -> DataFrame:
@@ -43,7 +47,7 @@ def train_linear(train: DataFrame, keep: list[int]):
 def train_random_forest(train: DataFrame):
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="target", numTrees=100, maxDepth=10,
-        featureSubsetStrategy="all", seed=42,
+        featureSubsetStrategy="all", seed=42, maxBins=TREE_BINS,
     )
     return rf.fit(as_vectors(train))
 
@@ -51,7 +55,7 @@ def train_random_forest(train: DataFrame):
 def train_gradient_boosting(train: DataFrame):
     gbt = GBTRegressor(
         featuresCol="vec", labelCol="target", maxIter=100, maxDepth=5, stepSize=0.1,
-        seed=42, lossType="squared",
+        seed=42, lossType="squared", maxBins=TREE_BINS,
     )
     return gbt.fit(as_vectors(train))
 
