@@ -126,3 +126,35 @@ def token_int(token) -> Column:
 def below(c, limit: float) -> Column:
     """The value when it lies below the limit, else NULL (sensor codes become NULL)."""
     return F.when(col(c) < F.lit(limit), col(c))
+
+
+def with_tokens(text, build) -> Column:
+    """Evaluate ``build(tokens)`` with the white-space tokens of ``text`` computed once.
+
+    Catalyst inlines a tokens column into every expression that uses it, which would
+    split the line again for each field; binding the tokens as a lambda variable of
+    a one-element ``transform`` keeps it to one split per row.
+    """
+    tokens = F.regexp_extract_all(col(text), F.lit(r"\S+"), F.lit(0))
+    return F.get(F.transform(F.array(tokens), build), 0)
+
+
+def parse_reading_tokens(t: Column) -> Column:
+    """Struct of a reading line's fields from its tokens: ``ok`` when there are at
+    least 9 tokens and every used token (0-4 time parts, 6 wind, 8 height, 9 period)
+    is missing (MM or absent) or a plain number; values with MM as NULL."""
+    used = {"year": 0, "month": 1, "day": 2, "hour": 3, "minute": 4, "wind": 6, "height": 8, "period": 9}
+    ok = F.size(t) >= F.lit(9)
+    for i in used.values():
+        ok = ok & missing_or_number(F.get(t, i))
+    return F.struct(
+        ok.alias("ok"),
+        token_int(F.get(t, used["year"])).alias("year"),
+        token_int(F.get(t, used["month"])).alias("month"),
+        token_int(F.get(t, used["day"])).alias("day"),
+        token_int(F.get(t, used["hour"])).alias("hour"),
+        token_int(F.get(t, used["minute"])).alias("minute"),
+        token_double(F.get(t, used["height"])).alias("wave_height_m"),
+        token_double(F.get(t, used["wind"])).alias("wind_speed_ms"),
+        token_double(F.get(t, used["period"])).alias("dominant_period_sec"),
+    )

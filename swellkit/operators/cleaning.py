@@ -80,13 +80,13 @@ def buoy_file_inventory(lines: DataFrame, stations: DataFrame, settings: Setting
 
 def select_buoy_files(lines: DataFrame, stations: DataFrame, first_year: int, last_year: int, settings: Settings) -> DataFrame:
     """Lines of the archive files that belong to a station and lie in the year range,
-    tagged with the station key. The file test runs on the few distinct names, not
-    on every line."""
+    tagged with the station key. The file test runs on the distinct names (one row
+    per landed file), which are then broadcast to the lines after a size check."""
     names = buoy_file_parts(lines.select("file_name").distinct())
     chosen = names.filter(F.col("year").between(first_year, last_year)).join(
         _station_buoys(stations, settings), "buoy", "inner"
     ).select("file_name", F.col("station_key").alias("location"))
-    return lines.join(chosen, "file_name", "inner")
+    return lines.join(bounded_broadcast(chosen, settings=settings), "file_name", "inner")
 
 
 def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -98,24 +98,20 @@ def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     drops the line (this also removes repeated headers). Heights, periods and winds
     at or above their limits become NULL and the row stays.
     """
-    toks = F.regexp_extract_all(F.col("line"), F.lit(r"\S+"), F.lit(0))
-    used = {name: F.get(F.col("_t"), i) for name, i in
-            (("year", 0), ("month", 1), ("day", 2), ("hour", 3), ("minute", 4), ("wind", 6), ("height", 8), ("period", 9))}
-    ok = F.lit(True)
-    for tok in used.values():
-        ok = ok & C.missing_or_number(tok)
-    data = lines.filter(F.col("line_no") >= F.lit(2)).withColumn("_t", toks)
-    kept = data.filter((F.size("_t") >= F.lit(9)) & ok)
+    parsed = lines.filter(F.col("line_no") >= F.lit(2)).select(
+        "location", C.with_tokens("line", C.parse_reading_tokens).alias("_p")
+    )
+    kept = parsed.filter(F.col("_p.ok"))
     return kept.select(
         "location",
-        C.token_int(used["year"]).alias("year"),
-        C.token_int(used["month"]).alias("month"),
-        C.token_int(used["day"]).alias("day"),
-        C.token_int(used["hour"]).alias("hour"),
-        C.token_int(used["minute"]).alias("minute"),
-        C.below(C.token_double(used["height"]), settings.max_height_m).alias("wave_height_m"),
-        C.below(C.token_double(used["period"]), settings.max_period_s).alias("dominant_period_sec"),
-        C.below(C.token_double(used["wind"]), settings.max_wind_ms).alias("wind_speed_ms"),
+        F.col("_p.year").alias("year"),
+        F.col("_p.month").alias("month"),
+        F.col("_p.day").alias("day"),
+        F.col("_p.hour").alias("hour"),
+        F.col("_p.minute").alias("minute"),
+        C.below("_p.wave_height_m", settings.max_height_m).alias("wave_height_m"),
+        C.below("_p.dominant_period_sec", settings.max_period_s).alias("dominant_period_sec"),
+        C.below("_p.wind_speed_ms", settings.max_wind_ms).alias("wind_speed_ms"),
         F.lit("NOAA_NDBC").alias("source"),
     )
 

@@ -7,8 +7,12 @@ hash of their id). Three triangle-inequality facts keep the search exact:
   the k-th smallest of them bounds the query's k-th neighbour distance (theta);
 * a cell whose pivot lies farther than theta plus the cell radius holds no
   candidate within theta, so it is skipped;
-* inside a cell, ``|d(q, p) - d(x, p)|`` is a lower bound of ``d(q, x)``, so most
-  far candidates are dropped before their distance is computed.
+* only candidates within theta can be among the k nearest, so each group keeps
+  at most k candidates per query before the final ranking.
+
+Distances are computed with NumPy over blocks of queries and candidates
+(``cogroup`` + ``applyInPandas``); both sides of a cell are cut into bounded
+blocks, so no task receives a group that grows with the data.
 
 Every candidate within theta is examined, hence the result equals a brute-force
 search, ties broken by candidate id. On clustered vectors only nearby cells
@@ -19,13 +23,21 @@ work approaches all pairs, as for any exact method.
 from __future__ import annotations
 
 import math
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 EPS = 1e-9
 
+# Ship this module's functions with the task, so Python workers need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def squared_distance(a: Column, b: Column) -> Column:
     """Sum of squared differences in double precision, summed in element order."""
@@ -56,7 +68,58 @@ def _pivot_distances(vec: Column, pivots: Column) -> Column:
     return F.transform(pivots, lambda p: euclidean(vec, p))
 
 
-def _knn_same_dim(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool, max_pivots: int) -> DataFrame:
+PAIR_SCHEMA = "query_id bigint, cand_id bigint, distance double"
+QUERY_CHUNK = 64
+
+
+def _block_top_k(k: int, exclude_self: bool):
+    """Per group (cell, candidate block, query block): exact distances of the
+    group's queries to its candidates, computed with NumPy a few queries at a time,
+    and each query's k nearest within theta (distance, then candidate id)."""
+
+    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "cand_id": pd.Series([], dtype="int64"),
+                              "distance": pd.Series([], dtype="float64")})
+        if queries.empty or cands.empty:
+            return empty
+        cv = np.stack(cands["cand_vec"].to_numpy()).astype(np.float64)
+        cid = cands["cand_id"].to_numpy().astype(np.int64)
+        qv_all = np.stack(queries["q_vec"].to_numpy()).astype(np.float64)
+        qid_all = queries["query_id"].to_numpy().astype(np.int64)
+        theta_all = queries["_theta"].to_numpy()
+        out_q, out_c, out_d = [], [], []
+        for start in range(0, len(qid_all), QUERY_CHUNK):
+            qv = qv_all[start:start + QUERY_CHUNK]
+            qid = qid_all[start:start + QUERY_CHUNK]
+            theta = theta_all[start:start + QUERY_CHUNK]
+            dist = np.sqrt(np.square(qv[:, None, :] - cv[None, :, :]).sum(axis=2))
+            keep = dist <= theta[:, None]
+            if exclude_self:
+                keep &= qid[:, None] != cid[None, :]
+            for i in range(len(qid)):
+                idx = np.nonzero(keep[i])[0]
+                if idx.size == 0:
+                    continue
+                sel = idx[np.lexsort((cid[idx], dist[i, idx]))[:k]]
+                out_q.append(np.full(sel.size, qid[i], dtype=np.int64))
+                out_c.append(cid[sel])
+                out_d.append(dist[i, sel])
+        if not out_q:
+            return empty
+        return pd.DataFrame(
+            {"query_id": np.concatenate(out_q), "cand_id": np.concatenate(out_c), "distance": np.concatenate(out_d)}
+        )
+
+    return run
+
+
+def _per_cell(values: dict, p_count: int, default) -> Column:
+    return F.array(*[F.lit(values.get(c, default)) for c in range(p_count)])
+
+
+def _knn_same_dim(
+    queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool, max_pivots: int, block_rows: int
+) -> DataFrame:
     n = cands.count()
     if n == 0:
         return None
@@ -71,9 +134,8 @@ def _knn_same_dim(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bo
         (F.array_position("_pd", F.array_min("_pd")) - F.lit(1)).cast("int").alias("cell"),
         F.array_min("_pd").alias("to_pivot"),
     )
-    radius_rows = located.groupBy("cell").agg(F.max("to_pivot").alias("r")).collect()
-    radius = {r["cell"]: r["r"] for r in radius_rows}
-    radii = F.array(*[F.lit(float(radius.get(c, -1.0))) for c in range(p_count)])
+    cell_rows = located.groupBy("cell").agg(F.max("to_pivot").alias("r"), F.count(F.lit(1)).alias("n")).collect()
+    radii = _per_cell({r["cell"]: float(r["r"]) for r in cell_rows}, p_count, -1.0)
 
     qd = F.col("_qd")
     usable = F.transform(
@@ -90,17 +152,27 @@ def _knn_same_dim(queries: DataFrame, cands: DataFrame, k: int, exclude_self: bo
         F.sequence(F.lit(0), F.lit(p_count - 1)),
         lambda c: (F.get(radii, c) >= F.lit(0.0)) & (F.get(qd, c) - F.get(radii, c) <= F.col("_theta")),
     )
-    visits = probed.withColumn("cell", F.explode(cells))
-    pairs = visits.join(located, "cell", "inner")
-    lower = F.abs(F.get(qd, F.col("cell")) - F.col("to_pivot"))
-    pairs = pairs.filter(lower <= F.col("_theta"))
-    if exclude_self:
-        pairs = pairs.filter(F.col("cand_id") != F.col("query_id"))
-    scored = pairs.withColumn("distance", euclidean(F.col("q_vec"), F.col("cand_vec"))).filter(
-        F.col("distance") <= F.col("_theta")
+    visits = probed.withColumn("cell", F.explode(cells)).select("cell", "query_id", "q_vec", "_theta")
+    visit_rows = visits.groupBy("cell").count().collect()
+
+    # Both sides of a cell are cut into blocks of at most block_rows rows; each query
+    # block meets each candidate block once, so no group grows with the data.
+    cand_blocks = _per_cell({r["cell"]: max(1, math.ceil(r["n"] / block_rows)) for r in cell_rows}, p_count, 1)
+    query_blocks = _per_cell({r["cell"]: max(1, math.ceil(r["count"] / block_rows)) for r in visit_rows}, p_count, 1)
+    cb, qb = F.get(cand_blocks, F.col("cell")), F.get(query_blocks, F.col("cell"))
+    q_side = visits.withColumn("qblock", (F.abs(F.xxhash64("query_id")) % qb).cast("int")).withColumn(
+        "cblock", F.explode(F.sequence(F.lit(0), cb - F.lit(1)))
     )
+    c_side = located.withColumn("cblock", (F.abs(F.xxhash64("cand_id")) % cb).cast("int")).withColumn(
+        "qblock", F.explode(F.sequence(F.lit(0), qb - F.lit(1)))
+    )
+    keys = ["cell", "cblock", "qblock"]
+    grouped = q_side.select(*keys, "query_id", "q_vec", "_theta").groupBy(*keys).cogroup(
+        c_side.select(*keys, "cand_id", "cand_vec").groupBy(*keys)
+    )
+    scored = grouped.applyInPandas(_block_top_k(k, exclude_self), PAIR_SCHEMA)
     w = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("cand_id").asc())
-    ranked = scored.select("query_id", "cand_id", "distance").withColumn("neighbour_rank", F.row_number().over(w))
+    ranked = scored.withColumn("neighbour_rank", F.row_number().over(w))
     return ranked.filter(F.col("neighbour_rank") <= F.lit(k)).select(
         "query_id",
         F.col("neighbour_rank").cast("int").alias("neighbour_rank"),
@@ -119,6 +191,7 @@ def knn_join(
     cand_id: str = "id",
     cand_vec: str = "vec",
     max_pivots: int = 64,
+    block_rows: int = 2048,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every query: (query_id, neighbour_rank,
     neighbour_id, distance). Vectors of different lengths are never compared;
@@ -128,7 +201,9 @@ def knn_join(
     dims = [r["dim"] for r in c.select("dim").distinct().collect()]
     parts = []
     for d in sorted(dims):
-        part = _knn_same_dim(q.filter(F.col("dim") == d), c.filter(F.col("dim") == d), k, exclude_self, max_pivots)
+        part = _knn_same_dim(
+            q.filter(F.col("dim") == d), c.filter(F.col("dim") == d), k, exclude_self, max_pivots, block_rows
+        )
         if part is not None:
             parts.append(part)
     if not parts:
