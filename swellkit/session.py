@@ -12,10 +12,15 @@ WORK_DIR_CONF = "spark.checkpoint.dir"
 OWN_DIR_CONF = "swellkit.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "swellkit") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "swellkit", conf: dict | None = None
+) -> SparkSession:
     """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -4,6 +4,7 @@ files, each followed by a read of what was written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -29,16 +30,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
+EMPTY_MARK = "\u0001"
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read CSV with a header and a declared schema (no inference)."""
-    return (
+    """Read CSV with a header and a declared schema (no inference). An unquoted empty
+    field is NULL and a quoted empty field is an empty string, as ``write_csv``
+    writes them; surrounding spaces are kept."""
+    df = (
         spark.read.schema(schema)
         .option("header", "true")
         .option("mode", "FAILFAST")
+        .option("emptyValue", EMPTY_MARK)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+    strings = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    return df.select(
+        *[
+            F.when(F.col(c) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(c)).alias(c) if c in strings else F.col(c)
+            for c in df.columns
+        ]
+    )
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "parquet") -> None:
@@ -60,3 +74,24 @@ def register_partitioned_table(spark: SparkSession, name: str, path: str, schema
     location = path.replace("'", "\\'")
     spark.sql(f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY ({partition_col}) LOCATION '{location}'")
     spark.catalog.recoverPartitions(name)
+
+
+def replace_or_append_table(df: DataFrame, name: str, mode: str = "overwrite") -> int:
+    """Store a DataFrame as a named catalog table, replacing it or appending to it,
+    and return the table's row count afterwards."""
+    df.write.mode(mode).saveAsTable(name)
+    return df.sparkSession.table(name).count()
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """Overwrite a folder of JSON lines; nested structs and arrays stay nested and
+    NULL fields are written as JSON null."""
+    df.write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+
+
+def sql_over(spark: SparkSession, query: str, tables: dict[str, DataFrame], args: dict | None = None) -> DataFrame:
+    """Run SQL text over DataFrames registered as temporary views under the given
+    names, with optional named parameters (``:name`` markers)."""
+    for name, frame in tables.items():
+        frame.createOrReplaceTempView(name)
+    return spark.sql(query, args=args or None)
