@@ -201,3 +201,27 @@ SELECT *, round(wave_height_m * 3.28084 * 100) / 100 AS wave_height_ft,
        CASE WHEN month BETWEEN 6 AND 11 THEN 'Yes' ELSE 'No' END AS is_hurricane_season
 FROM wave_readings WHERE wave_height_m IS NOT NULL
 """
+
+STATION_COVERAGE = """
+SELECT r.location, r.year, count(*) AS readings,
+       round(count(r.wave_height_m) * 100.0 / count(*) * 100) / 100 AS with_height_pct,
+       CAST(12 - count(DISTINCT r.month) AS INTEGER) AS months_without_readings
+FROM wave_readings r JOIN stations s ON r.location = s.station_key
+GROUP BY r.location, r.year
+"""
+
+LIVE_FEED_DELAY = """
+WITH parsed AS (
+    SELECT seq_no, arrival_ts, json_extract_string(data, '$.location') AS location,
+           try_cast(json_extract_string(data, '$.timestamp') AS TIMESTAMP) AS sent
+    FROM live_envelopes WHERE json_valid(data) AND json_type(data) = 'OBJECT'
+),
+known AS (
+    SELECT p.*, CAST(sent AS DATE) AS day,
+           CAST(epoch_us(CAST(arrival_ts AS TIMESTAMP)) - epoch_us(sent) AS DOUBLE) AS delay_us
+    FROM parsed p JOIN stations s ON p.location = s.station_key WHERE sent IS NOT NULL
+)
+SELECT location, day, count(*) AS envelopes, count(*) - count(DISTINCT seq_no) AS redeliveries,
+       quantile_cont(delay_us, 0.5) / 1e6 AS median_delay_s, max(delay_us) / 1e6 AS max_delay_s
+FROM known GROUP BY location, day
+"""

@@ -161,3 +161,30 @@ def publish_zones(spark: SparkSession, base_dir: str, settings: Settings = DEFAU
             )
         )
     return W.union_all(reports)
+
+
+def station_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and year: readings stored, share with a height, months without
+    readings."""
+    from swellkit.operators import monitoring as MON
+
+    prepare(spark)
+    return MON.station_coverage(readings(spark, base_dir), stations(spark, base_dir))
+
+
+def live_feed_delay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and send day: envelopes, redeliveries and send-to-arrival delays."""
+    from swellkit.operators import monitoring as MON
+
+    prepare(spark)
+    return MON.live_feed_delay(read_table(spark, base_dir, "live_envelopes"), stations(spark, base_dir))
+
+
+def storm_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, year and event type: storm events, direct deaths and largest
+    magnitude, from the chosen yearly storm releases."""
+    from swellkit.operators import monitoring as MON
+
+    prepare(spark)
+    storms = CL.clean_storms(read_table(spark, base_dir, "storm_lines"), stations(spark, base_dir))
+    return MON.storm_event_summary(storms)
