@@ -100,6 +100,14 @@ def at_stations(readings: DataFrame, stations: DataFrame, settings: Settings = D
     return readings.join(dim, readings["location"] == dim["station_key"], "inner").drop("station_key")
 
 
+def name_stations(aggregated: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Keep aggregated rows whose ``location`` is exactly a station key and add the
+    station's name as ``location_name``. Aggregating before this join means the
+    station lookup runs once per group, not once per reading."""
+    dim = station_dimension(stations, settings).select("station_key", "location_name")
+    return aggregated.join(dim, aggregated["location"] == dim["station_key"], "inner").drop("station_key")
+
+
 def with_calendar_date(readings: DataFrame) -> DataFrame:
     """Adds ``date`` and drops rows whose year, month and day form no real date."""
     return readings.withColumn("date", C.calendar_date("year", "month", "day")).filter(F.col("date").isNotNull())

@@ -39,14 +39,15 @@ def station_wave_stats(readings: DataFrame, stations: DataFrame, settings: Setti
     The rounded record percentage is monotonic in the height, so the maximum of
     the per-reading values is the rounded value of the maximum height.
     """
-    valid = R.at_stations(R.valid_readings(readings), stations, settings)
+    valid = R.valid_readings(readings)
     h = F.col("wave_height_m")
-    agg = valid.groupBy(F.col("location").alias("location_key"), "location_name").agg(
+    per_key = valid.groupBy("location").agg(
         F.max(h).alias("max_wave_height_m"),
         F.count(h).alias("total_readings"),
         F.count_if(C.is_surfable(h, settings)).alias("surfable_readings"),
         F.avg(h).alias("_avg"),
     )
+    agg = R.name_stations(per_key, stations, settings).withColumnRenamed("location", "location_key")
     m = F.col("max_wave_height_m")
     return agg.select(
         "location_name",
