@@ -13,10 +13,18 @@ OWN_DIR_CONF = "swellkit.work.dir"
 
 
 def build_session(
-    master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "swellkit", conf: dict | None = None
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "swellkit",
+    conf: dict | None = None,
+    driver_memory: str = "8g",
 ) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, adaptive execution, no UI."""
-    builder = SparkSession.builder
+    """A session configured the way the jobs expect: UTC, adaptive execution, no UI.
+
+    ``driver_memory`` sizes the heap of a local session, whose tasks all run in the
+    driver; it has no effect on a session that already exists.
+    """
+    builder = SparkSession.builder.config("spark.driver.memory", driver_memory)
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return (
