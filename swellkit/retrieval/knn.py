@@ -60,16 +60,25 @@ def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _literal_matrix(rows: list[list[float]]) -> Column:
-    return F.array(*[F.array(*[F.lit(float(x)) for x in r]) for r in rows])
+def _pivot_distances(vec: Column, pivots: np.ndarray) -> Column:
+    """Distances from each vector to every pivot, vectorised with NumPy over Arrow
+    batches, a few hundred rows at a time to bound memory."""
 
+    @F.pandas_udf("array<double>")
+    def distances(vectors: pd.Series) -> pd.Series:
+        out = []
+        for start in range(0, len(vectors), PIVOT_CHUNK):
+            block = np.stack(vectors.iloc[start:start + PIVOT_CHUNK].to_numpy()).astype(np.float64)
+            d = np.sqrt(np.square(block[:, None, :] - pivots[None, :, :]).sum(axis=2))
+            out.extend(list(d))
+        return pd.Series(out, dtype=object)
 
-def _pivot_distances(vec: Column, pivots: Column) -> Column:
-    return F.transform(pivots, lambda p: euclidean(vec, p))
+    return distances(vec)
 
 
 PAIR_SCHEMA = "query_id bigint, cand_id bigint, distance double"
 QUERY_CHUNK = 64
+PIVOT_CHUNK = 256
 
 
 def _block_top_k(k: int, exclude_self: bool):
@@ -125,7 +134,7 @@ def _knn_same_dim(
         return None
     p_count = max(1, min(n, max_pivots, max(k + 1, int(math.sqrt(n)))))
     pivot_rows = cands.orderBy(F.xxhash64("id"), "id").limit(p_count).collect()
-    pivots = _literal_matrix([r["vec"] for r in pivot_rows])
+    pivots = np.array([r["vec"] for r in pivot_rows], dtype=np.float64)
     pivot_ids = F.array(*[F.lit(r["id"]) for r in pivot_rows])
 
     located = cands.withColumn("_pd", _pivot_distances(F.col("vec"), pivots)).select(
