@@ -80,13 +80,12 @@ def buoy_file_inventory(lines: DataFrame, stations: DataFrame, settings: Setting
 
 def select_buoy_files(lines: DataFrame, stations: DataFrame, first_year: int, last_year: int, settings: Settings) -> DataFrame:
     """Lines of the archive files that belong to a station and lie in the year range,
-    tagged with the station key. The file test runs on the distinct names (one row
-    per landed file), which are then broadcast to the lines after a size check."""
-    names = buoy_file_parts(lines.select("file_name").distinct())
-    chosen = names.filter(F.col("year").between(first_year, last_year)).join(
-        _station_buoys(stations, settings), "buoy", "inner"
-    ).select("file_name", F.col("station_key").alias("location"))
-    return lines.join(bounded_broadcast(chosen, settings=settings), "file_name", "inner")
+    tagged with the station key: buoy and year come from each line's file name and
+    the station buoys are broadcast after a size check, so the lines are scanned
+    once and never shuffled."""
+    parts = buoy_file_parts(lines).filter(F.col("year").between(first_year, last_year))
+    chosen = parts.join(_station_buoys(stations, settings), "buoy", "inner")
+    return chosen.withColumnRenamed("station_key", "location").drop("buoy", "year", "batch")
 
 
 def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
