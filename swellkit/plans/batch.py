@@ -16,7 +16,7 @@ from swellkit.operators import scoring as S
 from swellkit.session import job_dir, prepare
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
-from swellkit.sources.tables import quake_events, read_table, readings, stations
+from swellkit.sources.tables import quake_events, readings, stations
 
 
 def _inputs(spark: SparkSession, base_dir: str):
@@ -164,7 +164,3 @@ LOCATION_SUMMARY_SCHEMA = (
     "location string, total_readings bigint, max_wave_height_m double, avg_wave_height_m double, "
     "max_wave_height_ft double, max_pct_of_nazare double, surfable_readings bigint, surfable_pct double, rank int"
 )
-
-
-def record_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(prepare(spark), base_dir, "record_waves")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from swellkit.operators import cleaning as CL
 from swellkit.operators import quakes as Q
@@ -119,10 +118,3 @@ def live_surf_score(spark: SparkSession, base_dir: str, settings: Settings = DEF
     """The flagship score over stored history plus live readings."""
     combined = union_readings(spark, base_dir)
     return S.surf_score_from_tables(combined, stations(spark, base_dir), quake_events(spark, base_dir), settings)
-
-
-def keyed_feed_entries(spark: SparkSession, path: str) -> DataFrame:
-    """Entries of a keyed JSON feed file."""
-    from swellkit.sources.raw import scan_keyed_json
-
-    return scan_keyed_json(prepare(spark), path).select(F.col("key"), F.col("payload"))

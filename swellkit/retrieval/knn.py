@@ -1,12 +1,12 @@
 """Exact k-nearest-neighbour join by Euclidean distance, without a cross product.
 
 Candidates are grouped into cells around pivots (a few candidates chosen by a
-hash of their id). Three triangle-inequality facts keep the search exact:
+hash of their id). These facts keep the search exact:
 
 * the distances from a query to the pivots are distances to real candidates, so
   the k-th smallest of them bounds the query's k-th neighbour distance (theta);
-* a cell whose pivot lies farther than theta plus the cell radius holds no
-  candidate within theta, so it is skipped;
+* by the triangle inequality, a cell whose pivot lies farther than theta plus the
+  cell radius holds no candidate within theta, so it is skipped;
 * only candidates within theta can be among the k nearest, so each group keeps
   at most k candidates per query before the final ranking.
 
@@ -39,16 +39,6 @@ EPS = 1e-9
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def squared_distance(a: Column, b: Column) -> Column:
-    """Sum of squared differences in double precision, summed in element order."""
-    diffs = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, v: acc + v)
-
-
-def euclidean(a: Column, b: Column) -> Column:
-    return F.sqrt(squared_distance(a, b))
-
-
 def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     """(id, vec as array<double>, dim) for rows whose vector and elements are all present."""
     v = F.col(vec_col)
