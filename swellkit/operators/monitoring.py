@@ -71,3 +71,23 @@ def storm_event_summary(storms: DataFrame) -> DataFrame:
         F.sum(F.col("deaths_direct").try_cast("long")).alias("deaths_direct"),
         F.max(F.col("magnitude").try_cast("double")).alias("max_magnitude"),
     )
+
+
+# Depth bands of earthquake sources in km: shallow below 70, intermediate below 300,
+# deep from 300; a source without a depth is 'unknown'.
+DEPTH_BANDS = (("shallow", 70.0), ("intermediate", 300.0))
+
+
+def quake_depth_profile(station_pairs: DataFrame) -> DataFrame:
+    """Per station and depth band of the counted quakes: how many, and their mean
+    and largest magnitude. Shallow sources are the ones able to raise tsunamis."""
+    depth = F.col("depth_km")
+    band = F.when(depth.isNull(), F.lit("unknown"))
+    for name, limit in DEPTH_BANDS:
+        band = band.when(depth < F.lit(limit), F.lit(name))
+    band = band.otherwise(F.lit("deep"))
+    return station_pairs.withColumn("depth_band", band).groupBy("location", "depth_band").agg(
+        F.count(F.lit(1)).alias("quakes"),
+        F.avg("magnitude").alias("avg_magnitude"),
+        F.max("magnitude").alias("max_magnitude"),
+    )

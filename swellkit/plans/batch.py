@@ -164,3 +164,10 @@ LOCATION_SUMMARY_SCHEMA = (
     "location string, total_readings bigint, max_wave_height_m double, avg_wave_height_m double, "
     "max_wave_height_ft double, max_pct_of_nazare double, surfable_readings bigint, surfable_pct double, rank int"
 )
+
+
+def quake_depth_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counted quakes per station and source-depth band with their magnitudes."""
+    from swellkit.operators import monitoring as MON
+
+    return MON.quake_depth_profile(station_quake_pairs(spark, base_dir))

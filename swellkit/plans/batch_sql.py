@@ -330,3 +330,12 @@ SELECT location, total_readings, max_wave_height_m, avg_wave_height_m, max_wave_
        CAST(rank() OVER (ORDER BY max_wave_height_m DESC) AS INTEGER) AS rank
 FROM agg
 """
+
+QUAKE_DEPTH_PROFILE = f"""
+WITH {_STATION_QUAKES}
+SELECT location,
+       CASE WHEN depth_km IS NULL THEN 'unknown' WHEN depth_km < 70 THEN 'shallow'
+            WHEN depth_km < 300 THEN 'intermediate' ELSE 'deep' END AS depth_band,
+       count(*) AS quakes, avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude
+FROM pairs GROUP BY 1, 2
+"""

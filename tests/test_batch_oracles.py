@@ -36,6 +36,7 @@ CASES = [
     ("monthly_climatology", batch.monthly_climatology, Q.MONTHLY_CLIMATOLOGY),
     ("rank_within_location", batch.rank_within_location, Q.RANK_WITHIN_LOCATION),
     ("spark_location_summary", batch.spark_location_summary, Q.SPARK_LOCATION_SUMMARY),
+    ("quake_depth_profile", batch.quake_depth_profile, Q.QUAKE_DEPTH_PROFILE),
 ]
 
 
