@@ -45,10 +45,12 @@ class Prepared:
 
 
 def monthly(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Monthly feature rows of the stored readings (a lazy plan)."""
     return FE.monthly_features(readings(prepare(spark), base_dir), settings)
 
 
 def prepare_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> Prepared:
+    """Labelled monthly rows with split, raw vector, scaled and imputed features, and the fitted statistics."""
     feats = cut_lineage(monthly(spark, base_dir, settings))
     index = bounded_broadcast(FE.location_index(feats), settings=settings)
     names = FE.feature_names([r["location"] for r in index.orderBy("loc_pos").select("location").collect()])
@@ -66,14 +68,17 @@ def prepare_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAUL
 # -- feature queries ---------------------------------------------------------
 
 def monthly_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly per-location features: height statistics, wind, period, surfable share, record percentage, rolling mean."""
     return monthly(spark, base_dir).select(*FE.FEATURE_COLUMNS)
 
 
 def next_month_target(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly rows with the next present month's mean height as the label."""
     return FE.with_target(monthly(spark, base_dir)).select(*KEY, "avg_wave_height_m", "rolling_3m_avg", "target")
 
 
 def one_hot_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each monthly row's location as one flag per distinct location, and the location decoded back."""
     feats = monthly(spark, base_dir)
     index = bounded_broadcast(FE.location_index(feats))
     hot = FE.one_hot(feats.select(*KEY), index)
@@ -81,14 +86,17 @@ def one_hot_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The labelled monthly rows split about 80/20 by a hash of their key."""
     return FE.with_split(FE.with_target(monthly(spark, base_dir))).select(*KEY, "split")
 
 
 def standard_scale(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows with features standardised by training statistics."""
     return prepare_rows(spark, base_dir).rows.select(*KEY, "split", "features_scaled")
 
 
 def impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labelled rows with missing scaled features filled with the training means."""
     return prepare_rows(spark, base_dir).rows.select(*KEY, "split", "features")
 
 
@@ -116,14 +124,17 @@ def _train_one(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def train_linear(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares predictions of next month's mean height for the test rows."""
     return _train_one(spark, base_dir, "linear_regression")
 
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Random-forest predictions (100 trees, depth 10) for the test rows."""
     return _train_one(spark, base_dir, "random_forest")
 
 
 def train_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gradient-boosted-tree predictions (100 stages, depth 5, rate 0.1) for the test rows."""
     return _train_one(spark, base_dir, "gradient_boosting")
 
 
@@ -222,6 +233,7 @@ def _score_vectors(rows: DataFrame, stored: Stored, name: str | None = None) ->
 
 
 def select_best_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three models' test RMSE, MAE and R-squared, with the lowest-RMSE model selected."""
     return stored_training(spark, base_dir).metrics.select("model_name", "rmse", "mae", "r2", "selected")
 
 
@@ -300,10 +312,12 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def metrics_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: samples, RMSE, MAE and R-squared of the rolling mean as a forecast."""
     return ME.metrics_by_location(_labelled_with_baseline(spark, base_dir))
 
 
 def prediction_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per location: number, mean, largest and smallest forecast (the rolling mean)."""
     return ME.prediction_profile(_labelled_with_baseline(spark, base_dir))
 
 

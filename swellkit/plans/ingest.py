@@ -24,15 +24,18 @@ def buoy_archive_clean(spark: SparkSession, base_dir: str, settings: Settings =
 
 
 def buoy_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed buoy archive files with batch, buoy, year, station, line counts and whether the clean job reads them."""
     prepare(spark)
     return CL.buoy_file_inventory(read_table(spark, base_dir, "buoy_lines"), stations(spark, base_dir))
 
 
 def storm_clean_positional(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Storm lines cleaned by comma position (quotes ignored), every line of every release."""
     return CL.clean_storms_positional(read_table(prepare(spark), base_dir, "storm_lines"))
 
 
 def storm_yearly_file_pick(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One storm release per year: the smallest file name, years 2000-2023."""
     return CL.pick_yearly_files(read_table(prepare(spark), base_dir, "storm_lines")).select("year", "file_name")
 
 
@@ -66,6 +69,7 @@ def storm_ingest(spark: SparkSession, base_dir: str, settings: Settings = DEFAUL
 
 
 def storms_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw storm lines paired with every station whose state name the line mentions."""
     prepare(spark)
     return CL.storms_by_location(read_table(spark, base_dir, "storm_lines"), stations(spark, base_dir))
 
@@ -110,6 +114,7 @@ def live_readings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def union_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored readings plus readings decoded from the live envelopes, without de-duplication."""
     prepare(spark)
     return R.union_readings(readings(spark, base_dir), live_readings(spark, base_dir))
 

@@ -24,6 +24,7 @@ def table_to_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The knowledge files of the three knowledge folders plus the current score document."""
     prepare(spark)
     files = read_table(spark, base_dir, "kb_documents")
     return CO.load_corpus(files, batch.surf_score_frame(spark, base_dir))

@@ -19,10 +19,12 @@ from swellkit.sources.tables import quake_events, read_table, readings, stations
 
 
 def dim_location_build(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The location dimension: one row per station."""
     return W.dim_location(stations(prepare(spark), base_dir))
 
 
 def fact_wave_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The reading fact: every reading keyed to its station and day, with record percentages."""
     prepare(spark)
     return W.fact_wave_events(readings(spark, base_dir), stations(spark, base_dir))
 
@@ -72,6 +74,7 @@ def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Violation counts of the data assertions, one row per table and rule."""
     prepare(spark)
     return W.quality_report(
         stations(spark, base_dir),
