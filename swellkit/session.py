@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -74,9 +75,49 @@ def work_dir(spark: SparkSession) -> str:
     return chosen
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Total size and latest modification time of the files under ``path``, read
+    through the Hadoop file system of the path (local, HDFS or object store); the
+    path alone when it cannot be listed."""
+    jvm = spark.sparkContext._jvm
+    try:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        files = fs.listFiles(hpath, True)
+        size, latest = 0, 0
+        while files.hasNext():
+            status = files.next()
+            size += status.getLen()
+            latest = max(latest, status.getModificationTime())
+        return f"{path}:{size}:{latest}"
+    except Exception:
+        return path
+
+
+def fresh_work_dir(spark: SparkSession, label: str) -> str:
+    """Point the session's stored tables at a new sub-folder of the shared folder
+    (for an isolated run such as a benchmark or a test session); a local folder is
+    made only when the session names no shared folder."""
+    shared = None
+    try:
+        shared = spark.conf.get(WORK_DIR_CONF, None)
+    except Exception:
+        shared = None
+    shared = shared or spark.sparkContext.getConf().get(WORK_DIR_CONF, None)
+    if shared:
+        chosen = f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    else:
+        chosen = tempfile.mkdtemp(prefix=f"{label}-")
+    spark.conf.set(OWN_DIR_CONF, chosen)
+    return work_dir(spark)
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A folder for one job's stored output, distinct for each set of inputs."""
-    digest = hashlib.sha1("|".join(inputs).encode("utf-8")).hexdigest()[:12]
+    """A folder for one job's stored output, distinct for each set of inputs and for
+    each version of their files, so replaced inputs never meet stale results or
+    stream checkpoints."""
+    keys = [fingerprint(spark, p) for p in inputs]
+    digest = hashlib.sha1("|".join(keys).encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{digest}"
 
 

@@ -27,14 +27,13 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from swellkit.session import build_session
+    from swellkit.session import build_session, fresh_work_dir
 
     session = build_session("local[8]", shuffle_partitions=8, app_name="swellkit-tests",
         conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="swellkit-warehouse-")},
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("swellkit.work.dir", None):
-        session.conf.set("swellkit.work.dir", tempfile.mkdtemp(prefix="swellkit-tests-"))
+    fresh_work_dir(session, "swellkit-tests")
     yield session
 
 
