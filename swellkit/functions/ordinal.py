@@ -20,9 +20,10 @@ def ordinal_within(df: DataFrame, group_cols: list[str], order: list[Column], na
     numbers. The order keys must make rows unique within a group for the result to
     be deterministic.
     """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     sort_keys = [F.col(c).asc() for c in group_cols] + list(order)
-    ranged = df.repartitionByRange(parts, *sort_keys).sortWithinPartitions(*sort_keys)
+    # The number of ranges is left to adaptive execution, which may merge adjacent
+    # ranges of a small input; merged ranges stay in order, so numbering holds.
+    ranged = df.repartitionByRange(*sort_keys).sortWithinPartitions(*sort_keys)
     pid = F.spark_partition_id()
     # Task ids and positions are fixed once: the rows are checkpointed, so the size
     # table and the join below read the same numbering even if a task is re-run.
