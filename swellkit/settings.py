@@ -44,6 +44,8 @@ class Settings:
     # Forecast split.
     split_seed: int = 42
     test_fraction: float = 0.2
+    # Files a stream source takes per micro-batch (the bound on each trigger's input).
+    stream_files_per_trigger: int = 16
     # Largest dimension table the jobs will broadcast, in rows.
     broadcast_row_limit: int = 100_000
     # Seasons by month.
