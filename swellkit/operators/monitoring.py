@@ -91,3 +91,36 @@ def quake_depth_profile(station_pairs: DataFrame) -> DataFrame:
         F.avg("magnitude").alias("avg_magnitude"),
         F.max("magnitude").alias("max_magnitude"),
     )
+
+
+def monthly_hazard_overlay(
+    readings: DataFrame, storms: DataFrame, station_pairs: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Per station and month with valid readings: the readings, their mean height,
+    and the storm events and counted earthquakes of that month (0 when none).
+
+    All three inputs are aggregated to (station, year, month) before they meet, so
+    the joins see one row per station-month.
+    """
+    valid = R.valid_readings(readings)
+    waves = valid.groupBy("location", "year", "month").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("wave_height_m").alias("avg_wave_height_m")
+    )
+    waves = R.name_stations(waves, stations, settings).drop("location_name")
+    storm_months = storms.select(
+        "location",
+        F.col("year").try_cast("int").alias("year"),
+        F.col("month").try_cast("int").alias("month"),
+    ).groupBy("location", "year", "month").agg(F.count(F.lit(1)).alias("storm_events"))
+    quake_months = station_pairs.select(
+        "location", F.year("time").alias("year"), F.month("time").alias("month")
+    ).groupBy("location", "year", "month").agg(F.count(F.lit(1)).alias("quakes"))
+    keys = ["location", "year", "month"]
+    joined = waves.join(storm_months, keys, "left").join(quake_months, keys, "left")
+    return joined.select(
+        *keys,
+        "readings",
+        "avg_wave_height_m",
+        F.coalesce(F.col("storm_events"), F.lit(0).cast("long")).alias("storm_events"),
+        F.coalesce(F.col("quakes"), F.lit(0).cast("long")).alias("quakes"),
+    )

@@ -191,3 +191,15 @@ def storm_event_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     prepare(spark)
     storms = CL.clean_storms(read_table(spark, base_dir, "storm_lines"), stations(spark, base_dir))
     return MON.storm_event_summary(storms)
+
+
+def monthly_hazard_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station and month with readings: mean wave height, storm events and
+    counted earthquakes of the month."""
+    from swellkit.operators import monitoring as MON
+
+    prepare(spark)
+    st = stations(spark, base_dir)
+    storms = CL.clean_storms(read_table(spark, base_dir, "storm_lines"), st)
+    pairs = Q.station_quakes(quake_events(spark, base_dir), st)
+    return MON.monthly_hazard_overlay(readings(spark, base_dir), storms, pairs, st)

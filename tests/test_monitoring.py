@@ -63,3 +63,43 @@ def test_storm_event_summary_brute_force(spark, sf_small):
     got = {(r.location, r.year, r.event_type): (r.events, r.deaths_direct, r.max_magnitude)
            for r in warehouse.storm_event_summary(spark, sf_small).collect()}
     assert got == want
+
+
+def test_monthly_hazard_overlay(spark, sf_small):
+    """Each station-month's readings and mean height match a direct aggregate, its
+    quakes match the radius pairs and its storms match the clean storm rows."""
+    from pyspark.sql import functions as F
+
+    from swellkit.operators import cleaning as CL
+    from swellkit.plans import batch
+
+    got = warehouse.monthly_hazard_overlay(spark, sf_small)
+    rows = {(r.location, r.year, r.month): r for r in got.collect()}
+    waves = (
+        batch.valid_readings(spark, sf_small)
+        .join(spark.read.parquet(f"{sf_small}/stations.parquet").select(F.col("station_key").alias("location")), "location")
+        .groupBy("location", "year", "month").agg(F.count(F.lit(1)).alias("n"), F.avg("wave_height_m").alias("a"))
+        .collect()
+    )
+    assert len(rows) == len(waves)
+    for w in waves:
+        r = rows[(w.location, w.year, w.month)]
+        assert r.readings == w.n and abs(r.avg_wave_height_m - w.a) < 1e-9
+    quakes = {}
+    for p in batch.quakes_within_radius(spark, sf_small).collect():
+        k = (p.location, p.time.year, p.time.month)
+        quakes[k] = quakes.get(k, 0) + 1
+    for k, r in rows.items():
+        assert r.quakes == quakes.get(k, 0)
+        assert r.storm_events >= 0
+    storm_rows = spark.createDataFrame(
+        [(k[0], k[1], k[2], r.storm_events) for k, r in rows.items()], "location string, year int, month int, n long"
+    )
+    clean = CL.clean_storms(
+        spark.read.parquet(f"{sf_small}/storm_lines.parquet"), spark.read.parquet(f"{sf_small}/stations.parquet")
+    ).select("location", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
+    expected = clean.groupBy("location", "year", "month").count().join(
+        storm_rows.select("location", "year", "month"), ["location", "year", "month"], "inner"
+    )
+    for e in expected.collect():
+        assert rows[(e.location, e.year, e.month)].storm_events == e["count"]
