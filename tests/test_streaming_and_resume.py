@@ -62,3 +62,20 @@ def test_storm_load_rerun_and_brute_force(spark, sf_small):
         expected += len(by_state.get(fields[4].strip(), []))
     assert n == expected
     assert first.filter(F.col("location").isNull()).count() == 0
+
+
+def test_continuous_trigger_gives_the_same_rows(spark, sf_tiny):
+    drained = jobs.live_stream_ingest(spark, sf_tiny).count()
+    from swellkit.session import fresh_work_dir, work_dir
+
+    previous = work_dir(spark)
+    try:
+        fresh_work_dir(spark, "continuous")
+        running = jobs.live_stream_ingest(spark, sf_tiny, processing_time="1 second")
+        assert running.count() == drained
+        assert len(spark.streams.active) == 1
+    finally:
+        for query in spark.streams.active:
+            query.stop()
+        spark.conf.set("swellkit.work.dir", previous)
+    assert not spark.streams.active
