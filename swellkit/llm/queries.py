@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellkit.llm import chat, mixing, near_copies, near_vectors, nearest, packing, sharding, token_counts
+from swellkit.llm import chat, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
 from swellkit.sources.tables import read_table
 
 SHARDS = sharding.even_tree(regions=2, racks=3, shards=4)
@@ -65,3 +65,17 @@ def pack_token_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tokens of every document under a unigram tokenizer with a public vocabulary."""
     return token_counts.count_tokens(read_table(spark, base_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"))
+
+
+def find_private_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in every document."""
+    return personal_data.find_personal_data(read_table(spark, base_dir, "documents"))
+
+
+def _toxicity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+
+
+def judge_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is junk and toxic, and which ones are rejected."""
+    return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), _toxicity_labels(spark, base_dir))
