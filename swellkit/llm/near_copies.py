@@ -20,6 +20,8 @@ PLACES = BANDS * ROWS
 DEVIATIONS = 5
 TABLE = lower_ascii(SPACES)
 TEXT_BYTES = 1 << 20
+#: Texts of a block on the side of those still apart, and on the side of all others.
+BLOCKS = 128, 512
 
 
 def sketch(sets: np.ndarray, offsets: np.ndarray, places: int = PLACES) -> np.ndarray:
@@ -89,9 +91,8 @@ def _alike(a: str, b: str) -> Column:
     return different <= F.lit(int(PLACES * 0.1 + DEVIATIONS * (PLACES * 0.09) ** 0.5))
 
 
-def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough. Only texts that occur in
-    a pair are read again, and a pair carries two sets at a time."""
+def _sets_of(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
+    """The whole shingle sets (id, shingles) of the documents named in ``ids`` (id)."""
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -101,15 +102,79 @@ def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
                     "shingles": np.split(sets.view(np.int64), offsets[1:-1]),
                 })
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(run, "id long, shingles array<long>")
-    sets = cut_lineage(sets)
+    wanted = ids.select(F.col("id").alias("doc_id")).distinct()
+    return cut_lineage(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(run, "id long, shingles array<long>"))
+
+
+def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough."""
+    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), documents, size)
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
     both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
     common = F.size(F.array_intersect("sa", "sb"))
     return both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b")
 
 
+def common_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of x shares with each non-empty set of y."""
+    sizes = np.array([len(s) for s in y])
+    values, at = np.unique(np.concatenate(y), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    out, stripe = np.zeros((len(x), len(y)), np.int64), max(1, 4_000_000 // len(at))
+    for i in range(0, len(x), stripe):
+        part = x[i : i + stripe]
+        has = np.zeros((len(part), len(values)), np.int32)
+        for row, s in zip(has, part):
+            found = np.searchsorted(values, s)
+            found[found == len(values)] = 0
+            row[found[values[found] == s]] = 1
+        out[i : i + stripe] = np.add.reduceat(has[:, at], starts, axis=1)
+    return out
+
+
+def remaining_links(groups: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between different components of each group. ``groups`` has group, id and
+    component.
+
+    Texts outside a group's largest component meet all its texts, in blocks that bring the
+    whole sets along. A block returns one link for each text and component it reaches, never
+    the pairs it compared.
+    """
+    parts = groups.groupBy("group", "component").agg(F.count(F.lit(1)).alias("n"))
+    parts = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"), F.sum("n").alias("all"), F.max("n").alias("most")
+    ).where("all > most")
+    rows = cut_lineage(groups.join(parts, "group"))
+    cuts = {"x": F.ceil((F.col("all") - F.col("most")) / BLOCKS[0]), "y": F.ceil(F.col("all") / BLOCKS[1])}
+    sides = []
+    for side, other in (("x", "y"), ("y", "x")):
+        own = F.pmod(F.xxhash64("id"), cuts[side]).cast("int")
+        every = F.explode(F.sequence(F.lit(0), (cuts[other] - 1).cast("int")))
+        part = rows.where("component <> main") if side == "x" else rows
+        sides.append(part.select("group", "id", "component", own.alias(side), every.alias(other), F.lit(side == "x").alias("seeks")))
+    tiles = sides[0].unionByName(sides[1]).join(_sets_of(rows, documents, size), "id")
+    tiles = tiles.groupBy("group", "x", "y").agg(*[F.collect_list(c).alias(c) for c in ("seeks", "id", "component", "shingles")])
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [np.zeros((2, 0), np.int64)]
+            for row in frame.itertuples():
+                seeks, ids, components = np.array(row.seeks, bool), np.array(row.id), np.array(row.component)
+                x, y = np.flatnonzero(seeks), np.flatnonzero(~seeks)
+                if not len(x) or not len(y):
+                    continue
+                sets = list(row.shingles)
+                sizes = np.array([len(s) for s in sets])
+                common = common_counts([sets[i] for i in x], [sets[i] for i in y])
+                linked = (common * 100 >= (sizes[x][:, None] + sizes[y] - common) * percent) & (components[x][:, None] != components[y])
+                i, j = np.nonzero(linked)
+                _, first = np.unique(np.stack([i, components[y][j]]), axis=1, return_index=True)
+                found.append(np.stack([ids[x][i[first]], ids[y][j[first]]]))
+            yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
+
+    return tiles.select("seeks", "id", "component", "shingles").mapInPandas(compare, "a long, b long")
+
+
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, ``n_shingles`` (distinct runs
     of ``size`` words), ``component_id`` (smallest doc_id reachable over links) and ``kept``.
@@ -118,8 +183,9 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     or more. Equal sets count as one text. Texts that share a band of their sketches are
     candidates, and every link is confirmed on whole sets. A group of many near copies is not
     compared pair by pair: first each text meets the one text of its band that shares most
-    bands with others, which sits in the middle of its group; then only texts that are still
-    in different components meet, since a link inside a component changes nothing.
+    bands with others, which sits in the middle of its group; then only texts around the same
+    middle that are still in different components meet, since a link inside a component
+    changes nothing.
 
     Null texts and texts without words have no shingles and link with nothing; repeated rows
     come back as often as given, and rows that share a doc_id are one node. An empty table
@@ -135,7 +201,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     members = cut_lineage(banded.join(shared, "band"))
     central = members.groupBy("id").agg(F.sum("n").alias("score"))
     hubs = members.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("score", "id")).alias("hub"))
-    stars = members.join(hubs, "band").select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a <> b").distinct()
+    stars = cut_lineage(members.join(hubs, "band").select(F.col("hub").alias("a"), F.col("id").alias("b")).where("a <> b").distinct())
     bits = firsts.select("doc_id", "bits0", "bits1", "bits2")
     close = (
         stars.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -144,24 +210,10 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     links = cut_lineage(verified(cut_lineage(close), documents, size, percent))
     joined = cut_lineage(connected_components(links))
 
-    placed = members.join(joined, "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-    main = parts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    open_ = placed.join(main.where("parts > 1"), "band").join(
-        firsts.select(F.col("doc_id").alias("id"), "bands", "bits0", "bits1", "bits2"), "id"
-    )
-    open_ = cut_lineage(open_.select("*", *[F.get("bands", F.lit(i)).alias(f"band{i}") for i in range(BANDS)]).drop("bands"))
-    x, y = open_.where("component <> main").alias("x"), open_.alias("y")
-    # Texts that share several bands meet in the first of them only.
-    first_band = F.coalesce(*[F.when(F.col(f"x.band{i}") == F.col(f"y.band{i}"), F.col(f"x.band{i}")) for i in range(BANDS)])
-    once = (F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    apart = x.join(
-        y,
-        (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component")) & once & _alike("x", "y") & (first_band == F.col("x.band")),
-    ).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    tried = links.select(F.col("a"), F.col("b"))
-    more = verified(cut_lineage(apart), documents, size, percent)
-    whole = connected_components(tried.union(more))
+    # Texts that share a band also share its middle text, so each group has one middle.
+    around = stars.select(F.col("a").alias("group"), F.col("b").alias("id")).join(joined, "id", "left")
+    more = remaining_links(around.withColumn("component", F.coalesce("component", "id")), documents, size, percent)
+    whole = connected_components(links.union(more))
 
     rep = groups.join(whole, groups["first_id"] == whole["id"], "left").select(*one_set, F.coalesce("component", "first_id").alias("component_id"))
     return sketches.join(rep, one_set, "left").select(
