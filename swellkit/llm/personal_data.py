@@ -84,7 +84,7 @@ class Tokens:
             seen: dict[str, int] = {}
             known, k = sorted((s[1], s[2]) for s in sure[row]), 0
             reach = 0  # end of the sure spans passed so far
-            before = -2
+            before = -10  # far from the first word
             for m in _MARKED.finditer(text):
                 start, end = m.span()
                 while start and text[start - 1] not in _SPACE:
