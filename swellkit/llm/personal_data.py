@@ -28,6 +28,9 @@ _MARKED = re.compile(r"[0-9@][^ \t-\r]*")
 _SPACE = frozenset(" \t\n\v\f\r")
 _EDGE = "\"'`.,;:!?()[]{}<>|*#$%&=/\\-+_"
 TEXT_SIZE = 1 << 21
+#: Least weight of a link between mentions. The sure spans that the field learns from hardly show
+#: other forms of the same data, so their words alone would teach too small a weight.
+CONSISTENCY = 4.0
 
 
 def luhn(digits: str) -> bool:
@@ -180,7 +183,7 @@ def learn_field(documents: DataFrame, sample: int = 5000) -> np.ndarray:
         curve = (x.T * (n * p * (1 - p))) @ x + 0.1 * np.eye(len(weights))
         weights += np.clip(np.linalg.solve(curve, slope), -3, 3)
     # Labels are +1 and -1 here, so a link of weight w favours equal labels by 2w. Links never favour unlike labels.
-    weights[-2:] = np.maximum(weights[-2:], [0.0, 1.0])
+    weights[-2:] = np.maximum(weights[-2:], [0.0, CONSISTENCY])
     return weights
 
 

@@ -121,7 +121,7 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
         gap = F.abs(sum(F.col(f"{c}{k}") for k in range(FOLDS)) - share * positive)
         unusual |= gap > 3 * F.sqrt(share * (1 - share) * positive * (n - positive) / max(n, 1) + 1e-9)
     table = counted.where((all_n >= 3) & unusual).orderBy("feature").toPandas()
-    features, table = table["feature"].to_numpy().view(np.uint64), table[cells].to_numpy(np.int64).reshape(len(table), -1, FOLDS)
+    features, table = table["feature"].to_numpy().view(np.uint64), table[cells].to_numpy(np.int64).reshape(len(table), 1 + len(categories), FOLDS)
 
     def chosen(category: int, left_out: int | None) -> np.ndarray:
         use = [k for k in range(FOLDS) if k != left_out]
