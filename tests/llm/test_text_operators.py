@@ -215,7 +215,7 @@ def test_private_words_are_found_again_and_masked(spark):
     rows += [(100, "write to lee.42x@example.com today. Later lee.42x said 7 words"), (101, None), (102, "")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: r for r in personal_data.find_personal_data(df).collect()}
-    assert got[100].n_email == 1 and got[100].spans == "email:9:28,mention:43:50"
+    assert got[100].n_email == 1 and got[100].spans == "email:9:28,mention:42:49"
     assert got[101].spans == got[102].spans == ""
     masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
     assert masked[100] == "write to [email] today. Later [mention] said 7 words"
