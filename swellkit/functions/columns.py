@@ -120,7 +120,7 @@ def token_double(token) -> Column:
 
 
 def token_int(token) -> Column:
-    return token_double(token).cast("int")
+    return token_double(token).try_cast("int")
 
 
 def below(c, limit: float) -> Column:

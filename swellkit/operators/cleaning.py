@@ -168,17 +168,17 @@ def pick_yearly_files(lines: DataFrame, first_year: int | None = None, last_year
 
 def parse_storm_csv(lines: DataFrame) -> DataFrame:
     """Storm lines parsed as CSV with double-quote quoting; rows with fewer than 13
-    fields drop. Empty fields stay empty strings so a missing field (NULL) can be
-    told from an empty one."""
+    fields drop. An empty event type is an empty string."""
     schema = ", ".join(f"{name} string" for name in STORM_HEADER)
     opts = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
     parsed = lines.withColumn("_r", F.from_csv(F.col("line"), schema, opts))
-    kept = parsed.filter(F.col("_r.EVENT_TYPE").isNotNull())
+    outside_quotes = F.regexp_replace("line", '"(?:[^"]|"")*"', "")
+    kept = parsed.filter(F.regexp_count(outside_quotes, F.lit(",")) >= F.lit(12))
     ym = F.col("_r.BEGIN_YEARMONTH")
     return kept.select(
         F.substring(ym, 1, 4).alias("year"),
         F.substring(ym, 5, 2).alias("month"),
-        F.trim(F.col("_r.EVENT_TYPE")).alias("event_type"),
+        F.coalesce(F.trim(F.col("_r.EVENT_TYPE")), F.lit("")).alias("event_type"),
         F.trim(F.col("_r.STATE")).alias("state"),
         F.nullif(F.col("_r.MAGNITUDE"), F.lit("")).alias("magnitude"),
         F.nullif(F.col("_r.DEATHS_DIRECT"), F.lit("")).alias("deaths_direct"),

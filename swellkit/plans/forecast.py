@@ -258,9 +258,15 @@ def scenario_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     with a generation time and the model name."""
     stored = stored_training(spark, base_dir)
     n_numeric = len(FE.NUMERIC_FEATURES)
-    test = _labelled_rows(spark, stored).filter(F.col("split") == "test")
-    base = test.select(F.posexplode("raw").alias("pos", "x")).filter(F.col("pos") < n_numeric)
-    means = {r["pos"]: r["m"] for r in base.groupBy("pos").agg(F.avg("x").alias("m")).collect()}
+    values = _labelled_rows(spark, stored).select("split", F.posexplode("raw").alias("pos", "x")).filter(F.col("pos") < n_numeric)
+    # A missing test value counts as the training mean of its feature, as in the model's input.
+    is_test = F.col("split") == "test"
+    sums = values.groupBy("pos").agg(
+        F.avg(F.when(~is_test, F.col("x"))).alias("train"), F.sum(F.when(is_test, F.col("x"))).alias("known"),
+        F.count_if(is_test & F.col("x").isNull()).alias("missing"), F.count_if(is_test).alias("n"),
+    )
+    mean = (F.coalesce("known", F.lit(0.0)) + F.when(F.col("missing") > 0, F.col("missing") * F.col("train")).otherwise(0.0)) / F.col("n")
+    means = {r["pos"]: r["m"] for r in sums.filter("n > 0").select("pos", mean.alias("m")).collect()}
     index = bounded_broadcast(FE.location_index(monthly(spark, base_dir)))
     hot = FE.one_hot(index.select("location"), index)
     numeric = F.array(*[F.lit(means.get(i)).cast("double") for i in range(n_numeric)])

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swellkit.operators import cleaning as CL
 from swellkit.operators import quakes as Q
 from swellkit.operators import readings as R
 from swellkit.operators import scoring as S
-from swellkit.session import job_dir, prepare
+from swellkit.session import job_dir, prepare, work_dir
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
 from swellkit.sources.tables import quake_events, read_table, readings, stations
@@ -50,7 +52,8 @@ def storm_ingest(spark: SparkSession, base_dir: str, settings: Settings = DEFAUL
     stored storm table. (state, year) slices already stored are skipped, so a rerun
     resumes an interrupted load and adds no duplicates."""
     prepare(spark)
-    path = job_dir(spark, "storm_data_clean", base_dir)
+    # One folder whatever lands: the stored slices show what is new.
+    path = f"{work_dir(spark)}/storm_data_clean/{hashlib.sha1(base_dir.encode()).hexdigest()[:12]}"
     events = CL.clean_storms(read_table(spark, base_dir, "storm_lines"), stations(spark, base_dir), settings)
     try:
         stored = spark.read.schema(STORM_TABLE_SCHEMA).parquet(path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -50,6 +51,15 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def _local_folder(spark: SparkSession, prefix: str) -> str:
+    """A new temporary folder, for a local session only: the executors of a cluster
+    would not see it."""
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set {WORK_DIR_CONF} to a folder that all executors of {master} share")
+    return tempfile.mkdtemp(prefix=prefix)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored tables and stream checkpoints.
 
@@ -66,7 +76,7 @@ def work_dir(spark: SparkSession) -> str:
     if not chosen:
         chosen = spark.sparkContext.getConf().get(WORK_DIR_CONF, None)
     if not chosen:
-        chosen = tempfile.mkdtemp(prefix="swellkit-")
+        chosen = _local_folder(spark, "swellkit-")
     chosen = chosen.rstrip("/")
     spark.conf.set(OWN_DIR_CONF, chosen)
     sc = spark.sparkContext
@@ -107,7 +117,7 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     if shared:
         chosen = f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
     else:
-        chosen = tempfile.mkdtemp(prefix=f"{label}-")
+        chosen = _local_folder(spark, f"{label}-")
     spark.conf.set(OWN_DIR_CONF, chosen)
     return work_dir(spark)
 
@@ -121,6 +131,21 @@ def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{work_dir(spark)}/{job}/{digest}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark reads is a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def resumable_dir(spark: SparkSession, job: str, table: str) -> str:
+    """A folder for a job that continues where it stopped, such as a stream over
+    ``table``. It stays the same while files land in a folder table; a table that is a
+    single file counts as new when that file changes."""
+    key = table if is_folder(spark, table) else fingerprint(spark, table)
+    return f"{work_dir(spark)}/{job}/{hashlib.sha1(key.encode('utf-8')).hexdigest()[:12]}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame in the shared checkpoint folder so a lost executor
     does not force recomputation from the raw inputs."""
