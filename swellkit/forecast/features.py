@@ -72,11 +72,15 @@ def monthly_features(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def with_target(features: DataFrame) -> DataFrame:
+def with_target(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The label: the next present month's unrounded mean of the same location; each
-    location's last row has none and is dropped."""
+    location's last row has none and is dropped. ``coded`` marks rows whose own or next
+    month holds a height that stands for a missing value (30 m or more)."""
     nxt = Window.partitionBy("location").orderBy("year", "month")
-    return features.withColumn("target", F.lead("avg_wave_height_m").over(nxt)).filter(F.col("target").isNotNull())
+    highest = F.greatest("max_wave_height_m", F.lead("max_wave_height_m").over(nxt))
+    return features.withColumns(
+        {"target": F.lead("avg_wave_height_m").over(nxt), "coded": highest >= F.lit(settings.max_height_m)}
+    ).filter(F.col("target").isNotNull())
 
 
 def split_column(seed: int, test_fraction: float) -> "F.Column":
@@ -106,8 +110,9 @@ def location_index(features: DataFrame) -> DataFrame:
 
 
 def one_hot(rows: DataFrame, index: DataFrame) -> DataFrame:
-    """Adds ``loc_flags``: an array with 1 at the row's location position, 0 elsewhere."""
-    joined = rows.join(F.broadcast(index), "location", "inner")
+    """Adds ``loc_flags``: an array with 1 at the row's location position, 0 elsewhere.
+    The caller marks ``index`` for broadcast if it is small."""
+    joined = rows.join(index, "location", "inner")
     flags = F.transform(
         F.sequence(F.lit(0), F.col("n_locations") - F.lit(1)), lambda i: (i == F.col("loc_pos")).cast("int")
     )
@@ -119,7 +124,7 @@ def decode_one_hot(rows: DataFrame, index: DataFrame) -> DataFrame:
     largest flag."""
     top = F.array_max("loc_flags")
     pos = (F.array_position("loc_flags", top) - F.lit(1)).cast("int")
-    names = F.broadcast(index.select(F.col("loc_pos").alias("_pos"), F.col("location").alias("decoded_location")))
+    names = index.select(F.col("loc_pos").alias("_pos"), F.col("location").alias("decoded_location"))
     return rows.withColumn("_pos", pos).join(names, "_pos", "left").drop("_pos")
 
 

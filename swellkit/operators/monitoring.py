@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from swellkit.functions import columns as C
 from swellkit.operators import readings as R
@@ -124,3 +125,34 @@ def monthly_hazard_overlay(
         F.coalesce(F.col("storm_events"), F.lit(0).cast("long")).alias("storm_events"),
         F.coalesce(F.col("quakes"), F.lit(0).cast("long")).alias("quakes"),
     )
+
+
+def storm_quake_overlap(
+    readings: DataFrame, storms: DataFrame, station_pairs: DataFrame, stations: DataFrame, storm_years: DataFrame
+) -> DataFrame:
+    """Per station and group of months ('both', 'storm', 'quake', 'neither'): the months,
+    the mean of their mean heights, each month weighing the same, and its difference from
+    the station's 'neither' months (NULL without one). Only years with a storm release
+    count, as the storms of other years are unknown.
+
+    Every input is reduced to station-months before the joins.
+    """
+    keys = ["location", "year", "month"]
+    waves = readings.filter(F.col("wave_height_m").isNotNull()).groupBy(*keys).agg(F.avg("wave_height_m").alias("_height"))
+    waves = waves.join(stations.select(F.col("station_key").alias("location")), "location", "left_semi")
+    waves = waves.join(storm_years, "year", "left_semi")
+    storm_months = storms.select(
+        "location", F.col("year").try_cast("int").alias("year"), F.col("month").try_cast("int").alias("month")
+    ).distinct().withColumn("_storm", F.lit(True))
+    quake_months = station_pairs.select(
+        "location", F.year("time").alias("year"), F.month("time").alias("month")
+    ).distinct().withColumn("_quake", F.lit(True))
+    storm, quake = F.col("_storm").isNotNull(), F.col("_quake").isNotNull()
+    hazard = F.when(storm & quake, "both").when(storm, "storm").when(quake, "quake").otherwise("neither")
+    groups = (
+        waves.join(storm_months, keys, "left").join(quake_months, keys, "left")
+        .groupBy("location", hazard.alias("hazard"))
+        .agg(F.count(F.lit(1)).alias("months"), F.avg("_height").alias("avg_wave_height_m"))
+    )
+    quiet = F.max(F.when(F.col("hazard") == "neither", F.col("avg_wave_height_m"))).over(Window.partitionBy("location"))
+    return groups.withColumn("difference", F.col("avg_wave_height_m") - quiet)

@@ -79,7 +79,7 @@ def seismic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean per-location quake table, stored and read back."""
     pairs = station_quake_pairs(spark, base_dir).select("location", *Q.QUAKE_COLUMNS, "source")
     path = job_dir(spark, "seismic_data_clean", base_dir)
-    return sinks.replace_parquet(pairs, path)
+    return sinks.store_run(pairs, path)
 
 
 def seismic_recurrence(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def surf_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship: stations ranked by surf potential; the score table is stored and
     the stored rows are returned."""
     path = job_dir(spark, "surf_scores", base_dir)
-    return sinks.replace_parquet(surf_score_frame(spark, base_dir), path)
+    return sinks.store_run(surf_score_frame(spark, base_dir), path)
 
 
 def leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from swellkit.forecast import models as MO
 from swellkit.functions import columns as C
 from swellkit.session import cut_lineage, job_dir, prepare
 from swellkit.settings import DEFAULTS, Settings
+from swellkit.sources import sinks
 from swellkit.sources.tables import bounded_broadcast, readings
 
 KEY = FE.KEY
@@ -79,9 +80,9 @@ def next_month_target(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def one_hot_location(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each monthly row's location as one flag per distinct location, and the location decoded back."""
-    feats = monthly(spark, base_dir)
+    feats = cut_lineage(monthly(spark, base_dir).select(*KEY))
     index = bounded_broadcast(FE.location_index(feats))
-    hot = FE.one_hot(feats.select(*KEY), index)
+    hot = FE.one_hot(feats, index)
     return FE.decode_one_hot(hot, index).select(*KEY, "loc_flags", "decoded_location")
 
 
@@ -107,9 +108,11 @@ def _fit(name: str, prep: Prepared):
     if name == "linear_regression":
         keep = MO.linear_positions(train, len(prep.names), len(FE.NUMERIC_FEATURES))
         return MO.train_linear(train, keep), keep
+    # A single missing-value code lifts a monthly mean by metres; trees would chase it.
+    clean = train.filter(~F.col("coded"))
     if name == "random_forest":
-        return MO.train_random_forest(train), None
-    return MO.train_gradient_boosting(train), None
+        return MO.train_random_forest(clean), None
+    return MO.train_gradient_boosting(clean), None
 
 
 def _test_predictions(model, keep, prep: Prepared) -> DataFrame:
@@ -305,6 +308,32 @@ def latest_month_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+EVALUATION_SCHEMA = (
+    "overall struct<model_name: string, samples: bigint, rmse: double, mae: double, r2: double, mape: double, "
+    "max_error: double, within_10pct: double, within_20pct: double, within_50pct: double>, "
+    "by_location array<struct<location: string, samples: bigint, rmse: double, mae: double, r2: double>>"
+)
+
+
+def evaluation_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The selected model's errors on the test rows, overall and by location, stored as
+    one nested JSON document and read back with one row per object."""
+    stored = stored_training(spark, base_dir)
+    test = _labelled_rows(spark, stored).filter(F.col("split") == "test")
+    scored = cut_lineage(_score_vectors(test, stored).select("location", "target", "prediction"))
+    overall = ME.regression_metrics(scored, stored.best)
+    places = ME.metrics_by_location(scored)
+    report = overall.select(F.struct(*overall.columns).alias("overall")).crossJoin(
+        places.agg(F.array_sort(F.collect_list(F.struct(*places.columns))).alias("by_location"))
+    )
+    path = f"{stored.root}/evaluation"
+    sinks.write_json(report, path)
+    document = spark.read.schema(EVALUATION_SCHEMA).json(path)
+    total = document.select(F.lit("overall").alias("scope"), F.lit("").alias("location"), "overall.*")
+    by_location = document.select(F.lit("location").alias("scope"), F.inline("by_location"))
+    return total.unionByName(by_location, allowMissingColumns=True)
+
+
 # -- evaluation of a prediction column ----------------------------------------
 
 def _labelled_with_baseline(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ def buoy_archive_clean(spark: SparkSession, base_dir: str, settings: Settings =
     prepare(spark)
     lines = read_table(spark, base_dir, "buoy_lines")
     clean = CL.clean_buoy_archive(lines, stations(spark, base_dir), settings=settings)
-    return sinks.replace_parquet(clean, job_dir(spark, "buoy_data_clean", base_dir))
+    return sinks.store_run(clean, job_dir(spark, "buoy_data_clean", base_dir))
 
 
 def buoy_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,9 +81,8 @@ def record_waves_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean benchmark table and the numbered benchmark dimension, both stored."""
     prepare(spark)
     clean = CL.clean_record_waves(read_table(spark, base_dir, "record_waves"))
-    sinks.replace_parquet(clean.drop("benchmark_id"), job_dir(spark, "benchmarks_clean", base_dir))
-    dim = sinks.replace_parquet(clean.drop("source"), job_dir(spark, "dim_benchmark", base_dir))
-    stored = spark.read.parquet(job_dir(spark, "benchmarks_clean", base_dir))
+    stored = sinks.store_run(clean.drop("benchmark_id"), job_dir(spark, "benchmarks_clean", base_dir))
+    dim = sinks.store_run(clean.drop("source"), job_dir(spark, "dim_benchmark", base_dir))
     return dim.join(stored.select("benchmark_key", "source"), "benchmark_key", "inner").select(
         "benchmark_id", *CL.BENCHMARK_COLUMNS, "source"
     )
@@ -97,9 +96,9 @@ def raw_to_surf_score(spark: SparkSession, base_dir: str, settings: Settings = D
     clean = buoy_archive_clean(spark, base_dir, settings)
     pairs = Q.station_quakes(quake_events(spark, base_dir), st, settings)
     quakes_path = job_dir(spark, "seismic_data_clean", base_dir)
-    stored_pairs = sinks.replace_parquet(pairs.select("location", *Q.QUAKE_COLUMNS, "source"), quakes_path)
+    stored_pairs = sinks.store_run(pairs.select("location", *Q.QUAKE_COLUMNS, "source"), quakes_path)
     scores = S.surf_score(S.score_components(clean, st, stored_pairs, settings), settings)
-    return sinks.replace_parquet(scores, job_dir(spark, "surf_scores_from_raw", base_dir))
+    return sinks.store_run(scores, job_dir(spark, "surf_scores_from_raw", base_dir))
 
 
 def readings_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:

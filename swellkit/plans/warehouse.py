@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swellkit.operators import analytics as A
 from swellkit.operators import cleaning as CL
@@ -12,7 +13,8 @@ from swellkit.operators import quakes as Q
 from swellkit.operators import readings as R
 from swellkit.operators import scoring as S
 from swellkit.operators import warehouse as W
-from swellkit.session import job_dir, prepare
+from swellkit.plans import batch, ingest
+from swellkit.session import job_dir, prepare, resumable_dir
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
 from swellkit.sources.tables import quake_events, read_table, readings, stations
@@ -29,7 +31,13 @@ def fact_wave_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return W.fact_wave_events(readings(spark, base_dir), stations(spark, base_dir))
 
 
-STAR_TABLES = ["dim_location", "dim_cause", "dim_benchmark", "dim_date", "wave_events"]
+STAR_SCHEMAS = {
+    "dim_location": W.DIM_LOCATION_SCHEMA,
+    "dim_cause": W.DIM_CAUSE_SCHEMA,
+    "dim_benchmark": W.DIM_BENCHMARK_SCHEMA,
+    "dim_date": W.DIM_DATE_SCHEMA,
+    "wave_events": W.FACT_SCHEMA,
+}
 
 
 def star_schema_build(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,15 +59,38 @@ def star_schema_build(spark: SparkSession, base_dir: str, settings: Settings = D
     }
     root = job_dir(spark, "star_schema", base_dir)
     counts = []
-    for name in STAR_TABLES:
-        path = f"{root}/{name}"
-        frames[name].write.mode("overwrite").parquet(path)
-        sinks.register_table(spark, name, path)
+    for name, declared in STAR_SCHEMAS.items():
+        path, schema = f"{root}/{name}", StructType.fromDDL(declared)
+        frames[name].to(schema).write.mode("overwrite").parquet(path)
+        sinks.register_table(spark, name, path, schema=schema)
         stored = spark.table(name)
         counts.append(W.table_count(stored, name, "location_id" if name == "wave_events" else None))
     return W.union_all(counts)
 
 
+def processed_tables_load(spark: SparkSession, base_dir: str, mode: str = "replace") -> DataFrame:
+    """The clean buoy, storm, quake and record-wave tables and the scores as named catalog
+    tables. ``mode`` 'replace' leaves exactly this run's rows, 'append' adds them to what
+    is stored. Reports the rows written and the rows each table then holds."""
+    write_mode = {"replace": "overwrite", "append": "append"}[mode]
+    prepare(spark)
+    frames = {
+        "buoy_data_clean": ingest.buoy_archive_clean(spark, base_dir),
+        "storm_data_clean": ingest.storm_ingest(spark, base_dir),
+        "seismic_data_clean": batch.seismic_ingest(spark, base_dir),
+        "benchmarks_clean": ingest.record_waves_clean(spark, base_dir).drop("benchmark_id"),
+        "surf_scores": ingest.raw_to_surf_score(spark, base_dir),
+    }
+    root = resumable_dir(spark, "processed_tables", base_dir)
+    reports = []
+    for name, frame in frames.items():
+        path = f"{root}/{name}"
+        frame.write.mode(write_mode).parquet(path)
+        sinks.register_table(spark, name, path, schema=frame.schema)
+        reports.append((name, frame.count(), spark.table(name).count()))
+    return spark.createDataFrame(reports, "table_name string, loaded_rows bigint, row_count bigint")
+
+
 def table_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row counts of the loaded input tables and the distinct locations of the readings."""
     prepare(spark)
@@ -203,3 +234,15 @@ def monthly_hazard_overlay(spark: SparkSession, base_dir: str) -> DataFrame:
     storms = CL.clean_storms(read_table(spark, base_dir, "storm_lines"), st)
     pairs = Q.station_quakes(quake_events(spark, base_dir), st)
     return MON.monthly_hazard_overlay(readings(spark, base_dir), storms, pairs, st)
+
+
+def storm_quake_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station, the mean height of months with storms, with counted earthquakes, with
+    both and with neither, and how far each lies from the quiet months."""
+    from swellkit.operators import monitoring as MON
+
+    prepare(spark)
+    st, lines = stations(spark, base_dir), read_table(spark, base_dir, "storm_lines")
+    pairs = Q.station_quakes(quake_events(spark, base_dir), st)
+    years = CL.pick_yearly_files(lines).select("year")
+    return MON.storm_quake_overlap(readings(spark, base_dir), CL.clean_storms(lines, st), pairs, st, years)

@@ -3,16 +3,18 @@ files, each followed by a read of what was written."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
-def replace_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite a Parquet table and return the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def store_run(df: DataFrame, folder: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write a Parquet table to a new sub-folder of ``folder`` and return the stored rows.
+    Results of earlier runs stay readable."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.partitionBy(*(partition_by or [])).parquet(path)
     stored = df.sparkSession.read.parquet(path)
     return stored.select(*df.columns)
 
@@ -59,10 +61,12 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, fmt: str = "
     df.write.mode("overwrite").partitionBy(partition_col).format(fmt).save(path)
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", partitioned: bool = False) -> None:
-    """Expose stored files as a catalog table (replacing an earlier definition)."""
+def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", partitioned: bool = False,
+                   schema: StructType | None = None) -> None:
+    """Expose stored files as a catalog table (replacing an earlier definition), with a
+    declared schema if one is given."""
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source=fmt)
+    spark.catalog.createTable(name, path=path, source=fmt, schema=schema)
     if partitioned:
         spark.catalog.recoverPartitions(name)
 

@@ -71,6 +71,18 @@ def test_forest_predictions_within_training_targets(spark, sf_small, local_rows)
     assert min(targets) <= got[0] and got[1] <= max(targets)
 
 
+@pytest.mark.parametrize("job", [forecast.train_random_forest, forecast.train_gradient_boosting])
+def test_trees_beat_the_training_mean(spark, sf_small, prepared, job):
+    """Months with a height that stands for a missing value tell nothing of the model."""
+    rows = prepared.rows.filter(~F.col("coded"))
+    mean = rows.filter("split = 'train'").agg(F.avg("target")).first()[0]
+    known = job(spark, sf_small).join(rows.filter("split = 'test'").select(*FE.KEY), FE.KEY)
+    error, baseline = known.agg(
+        F.sqrt(F.avg((F.col("target") - F.col("prediction")) ** 2)), F.sqrt(F.avg((F.col("target") - F.lit(mean)) ** 2))
+    ).first()
+    assert error < 0.9 * baseline
+
+
 def test_training_job_and_selection(spark, sf_small, local_rows):
     metrics = forecast.forecast_training(spark, sf_small).collect()
     assert [m.model_name for m in sorted(metrics, key=lambda m: m.model_name)] == [
