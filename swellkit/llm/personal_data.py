@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swellkit.llm.totals import first_by_hash
 from swellkit.llm.words import batches
 
 KINDS = ("email", "ip", "card", "phone")
@@ -171,7 +172,7 @@ def learn_field(documents: DataFrame, sample: int = 5000) -> np.ndarray:
             yield rows
 
     names = ["a", "b", "c", "d", "chain", "skip", "private"]
-    chosen = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id", F.xxhash64("text")).limit(sample)
+    chosen = first_by_hash(documents.select("doc_id", "text"), F.xxhash64("doc_id", "text"), sample)
     counts = chosen.repartition("doc_id").mapInPandas(run, ", ".join(f"{n} long" for n in names)).groupBy(*names).count().toPandas()
     counts = counts.sort_values(names)
     x = np.column_stack([features(counts[list("abcd")].to_numpy(np.int64)), counts[["chain", "skip"]].to_numpy(float)])

@@ -17,6 +17,16 @@ def even_slice(order: Column, rows: int, per_slice: int = ROWS_PER_SLICE) -> Col
     return F.floor((order.cast("double") / F.lit(2.0**64) + F.lit(0.5)) * F.lit(slices)).cast("long")
 
 
+def first_by_hash(rows: DataFrame, order: Column, size: int) -> DataFrame:
+    """The ``size`` rows that come first by a 64-bit hash, ties as they come; fewer if rows that
+    share a hash crowd the rest out. About four times as many rows are sorted, however many
+    there are: the others have hashes too large to be among the first."""
+    n = rows.count()
+    if n > 4 * size:
+        rows = rows.where(order < F.lit(int(2**66 * size / n) - 2**63))
+    return rows.orderBy(order).limit(size)
+
+
 def running_total(df: DataFrame, groups: list[str], slice_col: str, order: list[str], value: str, name: str, ties: bool = True) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same group up to and
     including this one, in the order of ``slice_col`` and then ``order``.
