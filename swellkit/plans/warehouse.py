@@ -3,6 +3,8 @@ partitioned wide table."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +42,17 @@ STAR_SCHEMAS = {
 }
 
 
+def _star_frames(spark: SparkSession, base_dir: str, settings: Settings) -> dict[str, DataFrame]:
+    rd, st = readings(spark, base_dir), stations(spark, base_dir)
+    return {
+        "dim_location": W.dim_location(st),
+        "dim_cause": W.dim_cause(spark),
+        "dim_benchmark": CL.clean_record_waves(read_table(spark, base_dir, "record_waves")).drop("source"),
+        "dim_date": W.dim_date(W.reading_year_bounds(rd), settings),
+        "wave_events": W.fact_wave_events(rd, st, settings),
+    }
+
+
 def star_schema_build(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the four dimensions and the reading fact with declared schemas, register
     them as catalog tables (replacing earlier ones) and report their row counts.
@@ -47,16 +60,7 @@ def star_schema_build(spark: SparkSession, base_dir: str, settings: Settings = D
     The calendar spans the readings' first to last year, so no reading date falls
     outside it.
     """
-    prepare(spark)
-    rd, st = readings(spark, base_dir), stations(spark, base_dir)
-    bench = CL.clean_record_waves(read_table(spark, base_dir, "record_waves")).drop("source")
-    frames = {
-        "dim_location": W.dim_location(st),
-        "dim_cause": W.dim_cause(spark),
-        "dim_benchmark": bench,
-        "dim_date": W.dim_date(W.reading_year_bounds(rd), settings),
-        "wave_events": W.fact_wave_events(rd, st, settings),
-    }
+    frames = _star_frames(prepare(spark), base_dir, settings)
     root = job_dir(spark, "star_schema", base_dir)
     counts = []
     for name, declared in STAR_SCHEMAS.items():
@@ -68,6 +72,27 @@ def star_schema_build(spark: SparkSession, base_dir: str, settings: Settings = D
     return W.union_all(counts)
 
 
+def star_schema_keys(spark: SparkSession, base_dir: str, database: str = "star", settings: Settings = DEFAULTS) -> DataFrame:
+    """Load the star schema, its readings numbered by ``event_id``, into declared tables of a
+    database and count the rows that break each primary and foreign key. They stay in."""
+    frames = _star_frames(prepare(spark), base_dir, settings)
+    frames["wave_events"] = frames["wave_events"].withColumn("event_id", F.monotonically_increasing_id())
+    root = f"{job_dir(spark, 'star_schema_keys', base_dir)}/{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    tables = {}
+    for name, declared in STAR_SCHEMAS.items():
+        schema = StructType.fromDDL(f"event_id bigint, {declared}" if name == "wave_events" else declared)
+        frames[name].to(schema).write.parquet(f"{root}/{name}")
+        sinks.register_table(spark, f"{database}.{name}", f"{root}/{name}", schema=schema)
+        tables[name] = spark.table(f"{database}.{name}")
+    primary = {"dim_location": "location_id", "dim_cause": "cause_id", "dim_date": "date_id", "dim_benchmark": "benchmark_id", "wave_events": "event_id"}
+    foreign = {"location_id": "dim_location", "date_id": "dim_date"}
+    return W.union_all(
+        [W.key_report(tables[t], t, key) for t, key in primary.items()]
+        + [W.key_report(tables["wave_events"], "wave_events", key, tables[dim]) for key, dim in foreign.items()]
+    )
+
+
 def processed_tables_load(spark: SparkSession, base_dir: str, mode: str = "replace") -> DataFrame:
     """The clean buoy, storm, quake and record-wave tables and the scores as named catalog
     tables. ``mode`` 'replace' leaves exactly this run's rows, 'append' adds them to what
