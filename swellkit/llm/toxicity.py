@@ -139,9 +139,9 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
 
     names = ["doc_id", *categories, "fold"]
     data = rows.mapInPandas(hits, "doc_id long, " + ", ".join(f"{c} int" for c in categories) + ", fold int, hits array<int>").toPandas().sort_values(names)
-    present = np.zeros((len(data), len(union)), np.float32)
+    present = np.zeros((len(data), len(union)), bool)
     for i, h in enumerate(data["hits"]):
-        present[i, h] = 1
+        present[i, h] = True
     folds, earlier, chain = data["fold"].to_numpy(), np.zeros((len(data), 0)), []
     for i, c in enumerate(categories, 1):
         y, out = (data[c].to_numpy() > 0).astype(float), np.zeros(len(data))
@@ -153,7 +153,7 @@ def learn_chain(documents: DataFrame, labels: DataFrame, categories: list[str],
             if k is None:
                 chain.append(link)
             else:
-                out[folds == k] = link(present[folds == k][:, columns], earlier[folds == k])
+                out[folds == k] = link(present[np.ix_(folds == k, columns)], earlier[folds == k])
         earlier = np.column_stack([earlier, out])
     return chain
 
