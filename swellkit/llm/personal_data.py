@@ -26,8 +26,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _MARKED = re.compile(r"[0-9@][^ \t-\r]*")
+_WORD = re.compile(r"[^ \t-\r]+")
 _SPACE = frozenset(" \t\n\v\f\r")
 _EDGE = "\"'`.,;:!?()[]{}<>|*#$%&=/\\-+_"
+#: Mailbox names that stand for a task and not for a person (RFC 2142, and the usual ones beside it).
+TASKS = frozenset("abuse admin contact help hostmaster info mail marketing news noc office postmaster sales security support team webmaster".split())
 TEXT_SIZE = 1 << 21
 #: Least weight of a link between mentions. The sure spans that the field learns from hardly show
 #: other forms of the same data, so their words alone would teach too small a weight.
@@ -209,14 +212,37 @@ def infer(tokens: Tokens, weights: np.ndarray, rounds: int = 10) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(own + np.bincount(target, told, len(own)), -30, 30)))
 
 
+def repeated_names(text: str, sure: list[Span]) -> list[Span]:
+    """Words without digits or @ that repeat the name in one of the text's e-mail addresses.
+
+    The field learns shapes only from words with a digit or an @, so the shape of a name says
+    nothing for or against it. Its link to the address decides alone, and always in favour.
+    """
+    names = {Tokens.key(text[a:b]) for kind, a, b in sure if kind == 0}
+    names = {n for n in names if len(n) > 3 and n not in TASKS}
+    if not names:
+        return []
+    again = {w for w in set(_WORD.findall(text)) if not _MARKED.search(w) and Tokens.key(w) in names}
+    found = []
+    for m in _WORD.finditer(text) if again else ():
+        if m[0] in again:
+            start = m.start() + len(m[0]) - len(m[0].lstrip(_EDGE))
+            found.append((len(KINDS), start, start + len(m[0].strip(_EDGE))))
+    return found
+
+
 def all_spans(texts: list[str], weights: np.ndarray) -> list[list[Span]]:
-    """The sure spans of each text, then the words outside them that the field finds private."""
+    """The sure spans of each text, then by place the words outside them that the field finds
+    private or that repeat the name of an e-mail address."""
     spans = [sure_spans(t) for t in texts]
     tokens = Tokens(texts, spans)
+    sure = list(map(len, spans))
+    for text, found in zip(texts, spans):
+        found += repeated_names(text, found)
     if tokens.private.any():
         for i in np.flatnonzero((infer(tokens, weights) > 0.5) & ~tokens.private).tolist():
             spans[tokens.rows[i]].append((len(KINDS), *tokens.spans[i]))
-    return spans
+    return [found[:n] + sorted(found[n:]) for n, found in zip(sure, spans)]
 
 
 def _some_texts(frame: pd.DataFrame) -> Iterator[tuple[int, int, list[str]]]:
@@ -231,7 +257,8 @@ def find_personal_data(documents: DataFrame, sample: int = 5000) -> DataFrame:
     kind:start:end joined by commas, in characters with exclusive ends.
 
     Sure spans are found by their form and always stay. The random field adds words that
-    repeat or resemble private ones elsewhere in the document, as kind ``mention``.
+    repeat or resemble private ones elsewhere in the document, as kind ``mention``; so are
+    words that repeat the name in an e-mail address, unless it names a task such as ``info``.
 
     Null and empty texts have no spans. Repeated rows come back as often as given, and an
     empty table gives no rows.

@@ -222,6 +222,15 @@ def test_private_words_are_found_again_and_masked(spark):
     assert masked[101] is None and masked[5] == "ask [email] now and count 5 boats, or 4 more"
 
 
+def test_names_of_addresses_are_found_again(spark):
+    # Names and addresses made up for the test.
+    text = "Ann.Reedly wrote. Mail ann.reedly@example.com or info@example.com; (annreedly) has info, ann.reedly. too"
+    df = spark.createDataFrame([(1, text), (2, "annreedly has no address here")], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in personal_data.mask_personal_data(df).collect()}
+    assert masked[1] == "[mention] wrote. Mail [email] or [email]; ([mention]) has info, [mention]. too"
+    assert masked[2] == "annreedly has no address here"
+
+
 def test_toxicity_chain_on_held_out_documents(spark):
     # Insults are invented stems with changing endings.
     draw, texts = random.Random(9), made_up_texts(900, seed=9)
