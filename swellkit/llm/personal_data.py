@@ -239,9 +239,8 @@ def all_spans(texts: list[str], weights: np.ndarray) -> list[list[Span]]:
     sure = list(map(len, spans))
     for text, found in zip(texts, spans):
         found += repeated_names(text, found)
-    if tokens.private.any():
-        for i in np.flatnonzero((infer(tokens, weights) > 0.5) & ~tokens.private).tolist():
-            spans[tokens.rows[i]].append((len(KINDS), *tokens.spans[i]))
+    for i in np.flatnonzero((infer(tokens, weights) > 0.5) & ~tokens.private).tolist():
+        spans[tokens.rows[i]].append((len(KINDS), *tokens.spans[i]))
     return [found[:n] + sorted(found[n:]) for n, found in zip(sure, spans)]
 
 
@@ -256,9 +255,11 @@ def find_personal_data(documents: DataFrame, sample: int = 5000) -> DataFrame:
     each kind, ``base_sha256`` (hash of the sure spans) and ``spans``, all of them as
     kind:start:end joined by commas, in characters with exclusive ends.
 
-    Sure spans are found by their form and always stay. The random field adds words that
-    repeat or resemble private ones elsewhere in the document, as kind ``mention``; so are
-    words that repeat the name in an e-mail address, unless it names a task such as ``info``.
+    Sure spans are found by their form and always stay. The random field runs on every text,
+    with or without sure spans, and adds words that repeat private ones of the document or look
+    like private ones in general, as kind ``mention``; so are words that repeat the name in an
+    e-mail address, unless it names a task such as ``info``. A text's spans don't depend on the
+    texts around it.
 
     Null and empty texts have no spans. Repeated rows come back as often as given, and an
     empty table gives no rows.

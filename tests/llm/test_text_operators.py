@@ -231,6 +231,16 @@ def test_names_of_addresses_are_found_again(spark):
     assert masked[2] == "annreedly has no address here"
 
 
+def test_spans_do_not_depend_on_other_texts():
+    # Card number and address made up for the test; the number's check digit is wrong.
+    texts = ["paid with 4000-1234-5678-9011 today", "mail kim.7@example.com", "", "4 boats"]
+    weights = np.zeros(sum((11, 4, 8, 6)) + 3)
+    weights[[8, -3, -2, -1]] = 6, -3, 1, 4  # many digits speak for private data
+    alone = [personal_data.all_spans([t], weights)[0] for t in texts]
+    assert alone[0] == [(4, 10, 29)] and alone[2] == alone[3] == []
+    assert personal_data.all_spans(texts, weights) == alone
+
+
 def test_toxicity_chain_on_held_out_documents(spark):
     # Insults are invented stems with changing endings.
     draw, texts = random.Random(9), made_up_texts(900, seed=9)
