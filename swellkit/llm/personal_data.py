@@ -80,15 +80,21 @@ def sure_spans(text: str) -> list[Span]:
 class Tokens:
     """The words of some texts that hold a digit or an @, as nodes of a graph.
 
-    ``chain`` links words that follow each other in the text; ``skip`` links each word to the
-    next one in the same document with the same key: its letters and digits in lower case, of
-    an e-mail address those before the @, of a long number the last seven digits.
+    ``chain`` links words that follow each other in the text. ``keys`` numbers the words' keys
+    in each document: letters and digits in lower case, of an e-mail address those before the @,
+    of a long number the last seven digits. Words with a shorter key than four characters have
+    a number of their own. ``known`` tells for each number whether a whole sure span has that key.
     """
 
     def __init__(self, texts: list[str], sure: list[list[Span]]):
-        self.rows, self.spans, shapes, private, chain, skip = [], [], [], [], [], []
+        self.rows, self.spans, shapes, private, chain, keys, known_keys = [], [], [], [], [], [], []
         for row, text in enumerate(texts):
-            seen: dict[str, int] = {}
+            numbers: dict[str, int] = {}
+            for _, start, end in sure[row]:
+                key = self.key(text[start:end])
+                if len(key) > 3 and key not in numbers:
+                    numbers[key] = len(known_keys)
+                    known_keys.append(True)
             known, k = sorted((s[1], s[2]) for s in sure[row]), 0
             reach = 0  # end of the sure spans passed so far
             before = -10  # far from the first word
@@ -114,14 +120,17 @@ class Tokens:
                     chain.append((node - 1, node))
                 before = end
                 key = self.key(core)
-                if key in seen:
-                    skip.append((seen[key], node))
+                number = numbers.get(key, len(known_keys))
+                if number == len(known_keys):
+                    known_keys.append(False)
                 if len(key) > 3:
-                    seen[key] = node
+                    numbers[key] = number
+                keys.append(number)
         self.private = np.array(private, bool)
         self.shapes = np.array(shapes, np.int64).reshape(-1, 4)
         self.chain = np.array(chain, np.int64).reshape(-1, 2)
-        self.skip = np.array(skip, np.int64).reshape(-1, 2)
+        self.keys = np.array(keys, np.int64)
+        self.known = np.array(known_keys, bool)
 
     @staticmethod
     def shape(core: str) -> tuple[int, int, int, int]:
@@ -135,6 +144,12 @@ class Tokens:
         name = re.sub(r"[^0-9a-z]", "", core.partition("@")[0].lower())
         return name[-7:] if name.isdigit() else name
 
+    def repeats(self) -> np.ndarray:
+        """Links of each word to the next one with the same key."""
+        order = np.argsort(self.keys, kind="stable")
+        same = self.keys[order[1:]] == self.keys[order[:-1]]
+        return np.column_stack([order[:-1][same], order[1:][same]])
+
     def neighbours(self, edges: np.ndarray) -> np.ndarray:
         """Private minus other neighbours of each node over some edges."""
         sign = np.where(self.private, 1, -1)
@@ -170,7 +185,7 @@ def learn_field(documents: DataFrame, sample: int = 5000) -> np.ndarray:
             texts = [t or "" for t in frame["text"]]
             tokens = Tokens(texts, [sure_spans(t) for t in texts])
             rows = pd.DataFrame(tokens.shapes, columns=list("abcd"))
-            rows["chain"], rows["skip"] = tokens.neighbours(tokens.chain), np.clip(tokens.neighbours(tokens.skip), -2, 2)
+            rows["chain"], rows["skip"] = tokens.neighbours(tokens.chain), np.clip(tokens.neighbours(tokens.repeats()), -2, 2)
             rows["private"] = tokens.private.astype(int)
             yield rows
 
@@ -191,25 +206,39 @@ def learn_field(documents: DataFrame, sample: int = 5000) -> np.ndarray:
     return weights
 
 
-def infer(tokens: Tokens, weights: np.ndarray, rounds: int = 10) -> np.ndarray:
+def infer(tokens: Tokens, weights: np.ndarray) -> np.ndarray:
     """Probability that each word is private, by message passing along all links at once.
 
-    Words in sure spans are observed as private. A message is the log-odds that one word's
-    belief, without what the other told it, lends the other; half of each new message is kept
-    from the last round, as the links form loops.
+    All words of a key are linked to one node for the key, so evidence gets from each to any
+    other in two steps. Words in sure spans and keys of whole sure spans are observed as
+    private. A message is the log-odds that one node's belief, without what the other told it,
+    lends the other; half of each new message is kept from the last round, as the links form
+    loops. Links never favour unlike labels, so the messages settle; only those that may still
+    change are worked out again.
     """
-    own = features(tokens.shapes) @ weights[:-2]
-    own[tokens.private] = 30.0
-    links = np.concatenate([tokens.chain, tokens.skip])
-    strength = np.repeat(2 * weights[-2:], [len(tokens.chain), len(tokens.skip)])
+    words = len(tokens.rows)
+    belief = np.concatenate([features(tokens.shapes) @ weights[:-2], np.zeros(len(tokens.known))])
+    observed = np.concatenate([tokens.private, tokens.known])
+    belief[observed] = 30.0
+    shared = np.flatnonzero((np.bincount(tokens.keys, minlength=len(tokens.known)) + tokens.known)[tokens.keys] > 1)
+    links = np.concatenate([tokens.chain, np.column_stack([shared, words + tokens.keys[shared]])])
+    strength = np.tile(np.repeat(2 * weights[-2:], [len(tokens.chain), len(shared)]), 2)
     source, target = np.concatenate([links[:, 0], links[:, 1]]), np.concatenate([links[:, 1], links[:, 0]])
-    strength, n = np.tile(strength, 2), len(links)
-    told = np.zeros(2 * n)
-    for _ in range(rounds):
-        belief = own + np.bincount(target, told, len(own))
-        rest = belief[source] - np.concatenate([told[n:], told[:n]])
-        told = (told + np.logaddexp(strength + rest, 0) - np.logaddexp(rest, strength)) / 2
-    return 1 / (1 + np.exp(-np.clip(own + np.bincount(target, told, len(own)), -30, 30)))
+    told, active = np.zeros(len(source)), np.arange(len(source))
+    while len(active):
+        rest = belief[source[active]] - told[(active + len(links)) % len(told)]
+        power = strength[active]
+        new = np.where(observed[source[active]], power, np.logaddexp(power + rest, 0) - np.logaddexp(rest, power))
+        step = (new - told[active]) / 2
+        told[active] += step
+        belief += np.bincount(target[active], step, len(belief))
+        moved = active[np.abs(step) > 1e-6]
+        heard = np.zeros(len(belief), bool)
+        heard[target[moved]] = True
+        again = (heard & ~observed)[source]
+        again[moved] = True
+        active = np.flatnonzero(again)
+    return 1 / (1 + np.exp(-np.clip(belief[:words], -30, 30)))
 
 
 def repeated_names(text: str, sure: list[Span]) -> list[Span]:

@@ -241,6 +241,16 @@ def test_spans_do_not_depend_on_other_texts():
     assert personal_data.all_spans(texts, weights) == alone
 
 
+@pytest.mark.parametrize("own", [0, -0.05, -0.2, -2])
+def test_evidence_reaches_all_repeats(own):
+    # Address made up for the test.
+    text = "mail kim.7@example.com" + " and then kim.7" * 200
+    weights = np.zeros(sum((11, 4, 8, 6)) + 3)
+    weights[[-3, -1]] = own, 4
+    (spans,) = personal_data.all_spans([text], weights)
+    assert [text[a:b] for _, a, b in spans] == ["kim.7@example.com"] + ["kim.7"] * 200
+
+
 def test_toxicity_chain_on_held_out_documents(spark):
     # Insults are invented stems with changing endings.
     draw, texts = random.Random(9), made_up_texts(900, seed=9)
