@@ -21,6 +21,14 @@ from swellkit.session import work_dir
 from swellkit.sources.tables import read_table
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``row``, stored so that it stays the same however
+    often the rows are read. A doc_id may be missing or repeated; a row's number never is."""
+    path = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}/numbered"
+    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the toxicity chain accepts; it learns from the ``labels`` table."""
     labels = read_table(spark, base_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
@@ -28,8 +36,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest doc_id."""
-    return docs.join(near_copies(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies, the first one. Documents without a doc_id
+    take part like all others."""
+    rows = number_rows(spark, docs)
+    kept = near_copies(rows.select(F.col("row").alias("doc_id"), "text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,10 +49,11 @@ def mask_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: not at all, once or twice."""
-    mixed = mix_sources(docs.select("doc_id", "source", count_words(F.col("text")).alias("size")), "doc_id", "source", "size")
-    copies = mixed.groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Documents as often as the mix of sources takes them: not at all, once or twice. Each row
+    counts for itself, with or without a doc_id."""
+    rows = number_rows(spark, docs)
+    mixed = mix_sources(rows.select("row", "source", count_words(F.col("text")).alias("size")), "row", "source", "size")
+    return rows.join(mixed.where("copies > 0").select("row", "copies"), "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
