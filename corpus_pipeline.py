@@ -36,11 +36,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near copies, the first one. Documents without a doc_id
-    take part like all others."""
+    """One row of each group of near copies, the one with the smallest doc_id. Rows without a
+    doc_id take part and come last; of rows that repeat a doc_id, the first one counts."""
     rows = number_rows(spark, docs)
-    kept = near_copies(rows.select(F.col("row").alias("doc_id"), "text")).where("kept")
-    return rows.join(kept.select(F.col("doc_id").alias("row")), "row", "left_semi").select(docs.columns)
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
+    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -14,3 +14,10 @@ def test_documents_without_an_id_stay(spark):
     # One source is taken one and a half times, so each text comes once or twice.
     mixed = [r.text for r in corpus_pipeline.mix(spark, df, "").collect()]
     assert set(mixed) == set(TEXTS) and len(mixed) == 12
+
+
+def test_one_row_of_each_group_stays(spark):
+    ids = [(None, 0), (7, 0), (5, 0), (5, 0), (3, 1), (3, 1), (3, 2), (None, 3), (None, 3)]
+    df = spark.createDataFrame([(i, TEXTS[t], "a") for i, t in ids], DOCS)
+    got = sorted((r.text, r.doc_id) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect())
+    assert got == list(zip(TEXTS[:4], [5, 3, 3, None]))
