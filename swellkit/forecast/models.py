@@ -12,6 +12,10 @@ MODEL_ORDER = ["linear_regression", "random_forest", "gradient_boosting"]
 # 32, so splits come close to an exhaustive threshold search on these few thousand
 # monthly rows.
 TREE_BINS = 128
+# Least training rows in a leaf. A single missing-value code lifts a monthly mean by metres;
+# in a leaf of this size it weighs little, so no training row has to be left out. Of 1, 20, 50
+# and 100, 50 had the least error on held-out training rows for boosting, and nearly so for the forest.
+LEAF_ROWS = 50
 
 
 def as_vectors(rows: DataFrame, col: str = "features", keep: list[int] | None = None) -> DataFrame:
@@ -47,7 +51,7 @@ def train_linear(train: DataFrame, keep: list[int]):
 def train_random_forest(train: DataFrame):
     rf = RandomForestRegressor(
         featuresCol="vec", labelCol="target", numTrees=100, maxDepth=10,
-        featureSubsetStrategy="all", seed=42, maxBins=TREE_BINS,
+        featureSubsetStrategy="all", seed=42, maxBins=TREE_BINS, minInstancesPerNode=LEAF_ROWS,
     )
     return rf.fit(as_vectors(train))
 
@@ -55,7 +59,7 @@ def train_random_forest(train: DataFrame):
 def train_gradient_boosting(train: DataFrame):
     gbt = GBTRegressor(
         featuresCol="vec", labelCol="target", maxIter=100, maxDepth=5, stepSize=0.1,
-        seed=42, lossType="squared", maxBins=TREE_BINS,
+        seed=42, lossType="squared", maxBins=TREE_BINS, minInstancesPerNode=LEAF_ROWS,
     )
     return gbt.fit(as_vectors(train))
 

@@ -73,14 +73,23 @@ def test_forest_predictions_within_training_targets(spark, sf_small, local_rows)
 
 @pytest.mark.parametrize("job", [forecast.train_random_forest, forecast.train_gradient_boosting])
 def test_trees_beat_the_training_mean(spark, sf_small, prepared, job):
-    """Months with a height that stands for a missing value tell nothing of the model."""
-    rows = prepared.rows.filter(~F.col("coded"))
-    mean = rows.filter("split = 'train'").agg(F.avg("target")).first()[0]
-    known = job(spark, sf_small).join(rows.filter("split = 'test'").select(*FE.KEY), FE.KEY)
-    error, baseline = known.agg(
-        F.sqrt(F.avg((F.col("target") - F.col("prediction")) ** 2)), F.sqrt(F.avg((F.col("target") - F.lit(mean)) ** 2))
-    ).first()
-    assert error < 0.9 * baseline
+    """Over all months, and over those without a height that stands for a missing value."""
+    predicted = job(spark, sf_small).cache()
+    for rows in (prepared.rows, prepared.rows.filter(~F.col("coded"))):
+        mean = rows.filter("split = 'train'").agg(F.avg("target")).first()[0]
+        known = predicted.join(rows.filter("split = 'test'").select(*FE.KEY), FE.KEY)
+        error, baseline = known.agg(
+            F.sqrt(F.avg((F.col("target") - F.col("prediction")) ** 2)), F.sqrt(F.avg((F.col("target") - F.lit(mean)) ** 2))
+        ).first()
+        assert error < 0.9 * baseline
+
+
+@pytest.mark.parametrize("name", ["random_forest", "gradient_boosting"])
+def test_trees_learn_from_all_training_rows(prepared, monkeypatch, name):
+    seen = []
+    monkeypatch.setattr(forecast.MO, f"train_{name}", lambda train: seen.append(train.count()))
+    forecast._fit(name, prepared)
+    assert seen == [prepared.rows.filter("split = 'train'").count()]
 
 
 def test_training_job_and_selection(spark, sf_small, local_rows):
