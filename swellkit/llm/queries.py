@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellkit.llm import chat, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
+from swellkit.llm import chat, merkle, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
 from swellkit.sources.tables import read_table
 
 SHARDS = sharding.even_tree(regions=2, racks=3, shards=4)
@@ -79,3 +80,21 @@ def _toxicity_labels(spark: SparkSession, base_dir: str) -> DataFrame:
 def judge_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     """How likely each document is junk and toxic, and which ones are rejected."""
     return toxicity.score_toxicity(read_table(spark, base_dir, "documents"), _toxicity_labels(spark, base_dir))
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A Merkle manifest of all documents, one tree per language, and what it finds when about a
+    third of the texts are lower-cased: their leaves no longer lead to the root."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    documents = read_table(spark, base_dir, "documents").select(
+        "doc_id", "lang", merkle.leaf_digest(*fields, F.col("text")).alias("leaf"),
+        F.when(changed, merkle.leaf_digest(*fields, lowered)).alias("changed_leaf"),
+    )
+    proven = merkle.add_proofs(documents, "lang", "doc_id")
+    folded = proven.withColumn("folded_root", merkle.fold(F.coalesce("changed_leaf", "leaf"), F.col("proof")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
