@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellkit.llm import chat, merkle, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
+from swellkit.llm import chat, filter_audit, merkle, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
 from swellkit.sources.tables import read_table
 
 SHARDS = sharding.even_tree(regions=2, racks=3, shards=4)
@@ -98,3 +98,12 @@ def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("proof")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five document filters remove in each of their orders, by language."""
+    failed = filter_audit.failed_filters(read_table(spark, base_dir, "documents"))
+    labels = read_table(spark, base_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    return filter_audit.audit_orders(failed.join(labels, "id", "left"))

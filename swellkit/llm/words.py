@@ -73,7 +73,7 @@ def hash_words(texts: Iterable[str | None], table: bytes, prefixes: tuple[int, .
     text = b" ".join([*data, b""]).translate(table)
     begins = np.concatenate([[0], np.cumsum([len(d) + 1 for d in data])]).astype(np.int64)
     hashes, starts, heads = [], [], []
-    for at, block in _blocks(text):
+    for at, block in blocks(text):
         codes = np.frombuffer(block, np.uint8)
         power, inverse = _power_tables(len(codes) + 1)
         sums = np.zeros(len(codes) + 1, np.uint64)
@@ -94,7 +94,7 @@ def hash_words(texts: Iterable[str | None], table: bytes, prefixes: tuple[int, .
     )
 
 
-def _blocks(text: bytes) -> Iterator[tuple[int, bytes]]:
+def blocks(text: bytes) -> Iterator[tuple[int, bytes]]:
     """The text in blocks that end at a space."""
     at = 0
     while at < len(text):
