@@ -8,7 +8,7 @@ import string
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swellkit.llm import chat, filter_audit, merkle, mixing, near_copies, near_vectors, nearest, packing, personal_data, sharding, token_counts, toxicity
+from swellkit.llm import chat, filter_audit, merkle, mixing, near_copies, near_vectors, nearest, packing, personal_data, quality, sharding, token_counts, toxicity
 from swellkit.sources.tables import read_table
 
 SHARDS = sharding.even_tree(regions=2, racks=3, shards=4)
@@ -107,3 +107,9 @@ def audit_filters(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
     )
     return filter_audit.audit_orders(failed.join(labels, "id", "left"))
+
+
+def judge_text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule statistics of every document, and which ones fixed rules and unusual statistics reject."""
+    labels = read_table(spark, base_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"))
+    return quality.judge_quality(read_table(spark, base_dir, "documents"), labels)

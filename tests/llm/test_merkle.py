@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
-from swellkit.llm import merkle
+from swellkit.llm import merkle, queries
 
 
 def sha(text: str) -> str:
@@ -83,3 +84,24 @@ def test_changed_row_does_not_lead_to_the_root(spark):
 def test_leaf_digest_marks_nulls_and_counts_bytes(spark):
     row = spark.createDataFrame([(12, None, "né")], "a long, b string, c string")
     assert row.select(merkle.leaf_digest(row.a, row.b, row.c)).first()[0] == sha("2:12-3:né")
+
+
+def test_manifest_of_documents_finds_changed_texts(spark, tmp_path):
+    draw = random.Random(4)
+    rows = [(i, draw.choice([None, "s1"]), draw.choice(["en", "dé", None]), draw.choice([None, 7]), draw.choice([None, "ÉTÉ", "Big", "small"])) for i in range(150)]
+    spark.createDataFrame(rows, "doc_id long, source string, lang string, n_chars long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    field = lambda v: "-" if v is None else f"{len(str(v).encode())}:{v}"
+    leaf = lambda i, source, lang, n, text: sha("".join(map(field, (i, source, lang, n, text))))
+    want = expected([(r[0], r[2], leaf(*r)) for r in rows])
+    found = queries.prove_documents(spark, str(tmp_path)).collect()
+    assert len(found) == len(rows) and {r.verified for r in found} == {True, False}
+    for r in found:
+        i, source, lang, n, text = rows[r.doc_id]
+        subroot, root, steps = want[i]
+        if text and zlib.crc32(str(i).encode()) % 3 == 0:
+            text = "".join(c.lower() if "A" <= c <= "Z" else c for c in text)
+        node = leaf(i, source, lang, n, text)
+        for left, right in steps:
+            node = sha(left + node + right)
+        siblings = sha("".join(left + right for left, right in steps))
+        assert tuple(r) == (i, leaf(*rows[i]), subroot, root, siblings, node, node == root)
