@@ -109,7 +109,7 @@ def _jump(nodes: DataFrame, depth: int, broadcast_rows: int) -> DataFrame:
 
     Each node knows a node above it (``up``) and the path there. Joining the table to itself
     doubles the distance: a node takes over what the node above it knows. ``depth`` levels
-    need about log2(depth) joins. Nodes that have arrived (``up`` is null) sit out. After k
+    need about log2(depth) joins. Nodes that have arrived (``up`` is null) stay as they are. After k
     rounds only nodes more than 2**k levels up can be met, so the side to be met shrinks fast
     and is broadcast once its counted rows are few; up to then no node is met by more than
     a few thousand others.
@@ -119,10 +119,11 @@ def _jump(nodes: DataFrame, depth: int, broadcast_rows: int) -> DataFrame:
         above = nodes.where((F.col("node.tree") == 0) | F.col("top") | (F.col("node.level") > distance)).select(
             *[F.col(c).alias(f"_{c}") for c in ("node", "up", "path", "subroot")]
         )
-        going = nodes.where(F.col("up").isNotNull()).join(bounded_broadcast(above, broadcast_rows), F.col("up") == F.col("_node"))
-        nodes = cut_lineage(nodes.where(F.col("up").isNull()).unionByName(going.select(
-            "node", F.col("_up").alias("up"), F.concat("path", "_path").alias("path"), F.coalesce("subroot", "_subroot").alias("subroot"), "top"
-        )))
+        met = nodes.join(bounded_broadcast(above, broadcast_rows), F.col("up") == F.col("_node"), "left")
+        nodes = cut_lineage(met.select(
+            "node", F.col("_up").alias("up"), F.concat("path", F.coalesce("_path", F.array().cast(PATH))).alias("path"),
+            F.coalesce("subroot", "_subroot").alias("subroot"), "top",
+        ))
         distance *= 2
     return nodes
 
@@ -161,7 +162,8 @@ def add_proofs(rows: DataFrame, group: str, order: str, leaf: str = "leaf", broa
     top = (upper[-1] if upper else subroots).select("digest").first()
     root = top[0] if top else None
 
-    nodes = cut_lineage(reduce(DataFrame.unionByName, [*_links(levels), *_links(upper), *_tops(subroots, upper)]))
+    nodes = reduce(DataFrame.unionByName, [*_links(levels), *_links(upper), *_tops(subroots, upper)])
+    nodes = cut_lineage(nodes.repartition("node"))
     nodes = _jump(nodes, len(levels) + len(upper), broadcast_rows)
     # A tree's lowest known nodes are the parents of its leaves, or its only leaf itself.
     parents = nodes.where("node.tree > 0 and node.level <= 1").select("node.tree", F.col("node.place").alias("parent"), "path", "subroot")
