@@ -80,16 +80,16 @@ def buoy_file_inventory(lines: DataFrame, stations: DataFrame, settings: Setting
 
 def select_buoy_files(lines: DataFrame, stations: DataFrame, first_year: int, last_year: int, settings: Settings) -> DataFrame:
     """Lines of the archive files that belong to a station and lie in the year range,
-    tagged with the station key: buoy and year come from each line's file name and
+    tagged with the station key and the landing batch: buoy and year come from each line's file name and
     the station buoys are broadcast after a size check, so the lines are scanned
     once and never shuffled."""
     parts = buoy_file_parts(lines).filter(F.col("year").between(first_year, last_year))
     chosen = parts.join(_station_buoys(stations, settings), "buoy", "inner")
-    return chosen.withColumnRenamed("station_key", "location").drop("buoy", "year", "batch")
+    return chosen.withColumnRenamed("station_key", "location").drop("buoy", "year")
 
 
-def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Archive data lines to readings.
+def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Archive data lines to readings, with the columns of the lines named in ``keep``.
 
     Lines 0 and 1 of a file are headers. A line splits on runs of white space and
     needs 9 tokens. Tokens 0-4 are the time parts, 6 wind, 8 height, 9 period
@@ -98,11 +98,12 @@ def parse_buoy_lines(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     at or above their limits become NULL and the row stays.
     """
     parsed = lines.filter(F.col("line_no") >= F.lit(2)).select(
-        "location", C.with_tokens("line", C.parse_reading_tokens).alias("_p")
+        "location", *keep, C.with_tokens("line", C.parse_reading_tokens).alias("_p")
     )
     kept = parsed.filter(F.col("_p.ok"))
     return kept.select(
         "location",
+        *keep,
         F.col("_p.year").alias("year"),
         F.col("_p.month").alias("month"),
         F.col("_p.day").alias("day"),

@@ -6,14 +6,16 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swellkit.operators import archive as AR
 from swellkit.operators import cleaning as CL
 from swellkit.operators import quakes as Q
 from swellkit.operators import readings as R
 from swellkit.operators import scoring as S
-from swellkit.session import job_dir, prepare, work_dir
+from swellkit.session import job_dir, prepare, resumable_dir, work_dir
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
-from swellkit.sources.tables import quake_events, read_table, readings, stations
+from swellkit.sources.tables import quake_events, read_table, readings, stations, table_path
+from swellkit.sources.versions import VersionedTables
 from swellkit.streaming import decode
 
 
@@ -25,6 +27,14 @@ def buoy_archive_clean(spark: SparkSession, base_dir: str, settings: Settings =
     return sinks.store_run(clean, job_dir(spark, "buoy_data_clean", base_dir))
 
 
+def buoy_archive_merge(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One current reading per station and time while archive files land again: files that
+    landed since the last run are merged into the stored table."""
+    prepare(spark)
+    tables = VersionedTables(spark, resumable_dir(spark, "buoy_archive", table_path(base_dir, "buoy_lines")))
+    return AR.merge_archive(tables, read_table(spark, base_dir, "buoy_lines"), stations(spark, base_dir), settings)
+
+
 def buoy_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed buoy archive files with batch, buoy, year, station, line counts and whether the clean job reads them."""
     prepare(spark)

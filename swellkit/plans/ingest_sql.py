@@ -21,7 +21,7 @@ def _int(tok: str) -> str:
 
 _BUOY_FILE = r"^(.*)h([0-9]{4})\.txt\.gz$"
 
-CLEAN_BUOY_READINGS = f"""
+_CLEAN_BUOY_LINES = f"""
 WITH files AS (
     SELECT DISTINCT file_name, regexp_extract(file_name, '([^/]*)$', 1) AS base FROM buoy_lines
 ),
@@ -35,7 +35,7 @@ chosen AS (
     WHERE n.y BETWEEN 2010 AND 2023
 ),
 toks AS (
-    SELECT c.station_key AS location, regexp_extract_all(l.line, '[^ \\t\\n\\r\\f\\v]+') AS t
+    SELECT c.station_key AS location, l.file_name, l.line_no, regexp_extract_all(l.line, '[^ \\t\\n\\r\\f\\v]+') AS t
     FROM buoy_lines l JOIN chosen c USING (file_name) WHERE l.line_no >= 2
 )
 SELECT location, {_int('t[1]')} AS year, {_int('t[2]')} AS month, {_int('t[3]')} AS day,
@@ -43,14 +43,30 @@ SELECT location, {_int('t[1]')} AS year, {_int('t[2]')} AS month, {_int('t[3]')}
        CASE WHEN {_num('t[9]')} < 30 THEN {_num('t[9]')} END AS wave_height_m,
        CASE WHEN {_num('t[10]')} < 100 THEN {_num('t[10]')} END AS dominant_period_sec,
        CASE WHEN {_num('t[7]')} < 100 THEN {_num('t[7]')} END AS wind_speed_ms,
-       'NOAA_NDBC' AS source
+       'NOAA_NDBC' AS source, file_name, line_no
 FROM toks
 WHERE len(t) >= 9 AND {_ok('t[1]')} AND {_ok('t[2]')} AND {_ok('t[3]')} AND {_ok('t[4]')} AND {_ok('t[5]')}
       AND {_ok('t[7]')} AND {_ok('t[9]')} AND {_ok('t[10]')}
 """
 
+CLEAN_BUOY_READINGS = f"SELECT * EXCLUDE (file_name, line_no) FROM ({_CLEAN_BUOY_LINES})"
+
 BUOY_ARCHIVE_CLEAN = CLEAN_BUOY_READINGS
 
+BUOY_ARCHIVE_MERGE = f"""
+WITH candidates AS (
+    SELECT *, CASE WHEN contains(file_name, 'batch=') THEN regexp_extract(file_name, 'batch=([^/]*)', 1) END AS batch
+    FROM ({_CLEAN_BUOY_LINES})
+)
+SELECT location, year, month, day, hour, minute, wave_height_m, dominant_period_sec, wind_speed_ms, batch,
+       count(*) OVER (PARTITION BY location, year, month, day, hour, minute) AS versions
+FROM candidates
+QUALIFY row_number() OVER (
+    PARTITION BY location, year, month, day, hour, minute
+    ORDER BY batch DESC NULLS LAST, file_name DESC, line_no DESC
+) = 1
+"""
+
 BUOY_FILE_INVENTORY = f"""
 WITH per_file AS (
     SELECT file_name, count(*) AS line_count, count(*) FILTER (WHERE line_no >= 2) AS data_lines,

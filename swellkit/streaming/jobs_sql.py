@@ -83,3 +83,20 @@ SELECT location, buoy_id, CAST((SELECT n FROM last) AS INTEGER) AS poll_number,
        wave_height_m, wind_speed_ms, dominant_period_sec
 FROM in_poll WHERE rn = 1
 """
+
+LIVE_DAILY_WAVES = """
+WITH first AS (
+    SELECT seq_no, data FROM live_envelopes
+    QUALIFY row_number() OVER (PARTITION BY seq_no ORDER BY arrival_ts) = 1
+),
+decoded AS (
+    SELECT data ->> '$.location' AS location, CAST(TRY_CAST(data ->> '$.timestamp' AS TIMESTAMP) AS DATE) AS day,
+           TRY_CAST(data ->> '$.reading.wave_height_m' AS DOUBLE) AS height
+    FROM first WHERE json_valid(data)
+)
+SELECT location, day, count(*) AS readings, count(*) FILTER (WHERE height >= 1.5) AS surfable_readings,
+       avg(height) AS avg_wave_height_m, max(height) AS max_wave_height_m
+FROM decoded
+WHERE location IN (SELECT station_key FROM stations) AND day IS NOT NULL AND height <> 0 AND height < 30
+GROUP BY location, day
+"""
