@@ -37,6 +37,11 @@ FEATURE_COLUMNS = [
 ]
 
 
+def by_month() -> "Window":
+    """Each location's months in order."""
+    return Window.partitionBy("location").orderBy("year", "month")
+
+
 def monthly_features(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per location (as given), year and month over valid readings: height mean,
     max, min and sample deviation; mean wind and period; surfable count and share;
@@ -54,7 +59,7 @@ def monthly_features(readings: DataFrame, settings: Settings = DEFAULTS) -> Data
         F.count_if(C.is_surfable(h, settings)).alias("surfable_count"),
         F.count(F.lit(1)).alias("total_readings"),
     )
-    rolling = Window.partitionBy("location").orderBy("year", "month").rowsBetween(-2, 0)
+    rolling = by_month().rowsBetween(-2, 0)
     return agg.select(
         *KEY,
         "avg_wave_height_m",
@@ -76,7 +81,7 @@ def with_target(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     """The label: the next present month's unrounded mean of the same location; each
     location's last row has none and is dropped. ``coded`` marks rows whose own or next
     month holds a height that stands for a missing value (30 m or more)."""
-    nxt = Window.partitionBy("location").orderBy("year", "month")
+    nxt = by_month()
     highest = F.greatest("max_wave_height_m", F.lead("max_wave_height_m").over(nxt))
     return features.withColumns(
         {"target": F.lead("avg_wave_height_m").over(nxt), "coded": highest >= F.lit(settings.max_height_m)}

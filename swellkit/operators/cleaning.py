@@ -173,7 +173,8 @@ def parse_storm_csv(lines: DataFrame) -> DataFrame:
     schema = ", ".join(f"{name} string" for name in STORM_HEADER)
     opts = {"quote": '"', "escape": '"', "nullValue": "\u0000", "mode": "PERMISSIVE"}
     parsed = lines.withColumn("_r", F.from_csv(F.col("line"), schema, opts))
-    outside_quotes = F.regexp_replace("line", '"(?:[^"]|"")*"', "")
+    # A quote left open ends with its line.
+    outside_quotes = F.regexp_replace("line", '"(?:[^"]|"")*+(?:"|$)', "")
     kept = parsed.filter(F.regexp_count(outside_quotes, F.lit(",")) >= F.lit(12))
     ym = F.col("_r.BEGIN_YEARMONTH")
     return kept.select(

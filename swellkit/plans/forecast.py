@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from swellkit.forecast import backtest as BT
 from swellkit.forecast import features as FE
 from swellkit.forecast import metrics as ME
 from swellkit.forecast import models as MO
@@ -139,6 +140,11 @@ def train_gradient_boosting(spark: SparkSession, base_dir: str) -> DataFrame:
     return _train_one(spark, base_dir, "gradient_boosting")
 
 
+def forecast_backtest(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The forest's error in each year when trained on the years before it, beside a baseline."""
+    return BT.backtest(readings(prepare(spark), base_dir), settings)
+
+
 def _select(scores: DataFrame) -> DataFrame:
     """Exactly one selected row: the lowest rounded RMSE, ties to the earlier model."""
     order = F.array_position(F.array(*[F.lit(n) for n in MO.MODEL_ORDER]), F.col("model_name"))

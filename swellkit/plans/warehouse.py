@@ -20,6 +20,7 @@ from swellkit.session import job_dir, prepare, resumable_dir
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
 from swellkit.sources.tables import quake_events, read_table, readings, stations
+from swellkit.sources.versions import VersionedTables
 
 
 def dim_location_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -185,7 +186,7 @@ def _zone_datasets(spark: SparkSession, base_dir: str, settings: Settings) -> li
         ("raw", "quake_events", raw("quake_events")),
         ("raw", "record_waves", raw("record_waves")),
         ("processed", "buoy_data_clean", clean_readings),
-        ("processed", "storm_data_clean", lambda: CL.clean_storms_positional(read_table(spark, base_dir, "storm_lines"))),
+        ("processed", "storm_data_clean", lambda: CL.clean_storms(read_table(spark, base_dir, "storm_lines"), st(), settings)),
         ("processed", "seismic_data_clean", seismic),
         ("processed", "benchmarks_clean", lambda: CL.clean_record_waves(read_table(spark, base_dir, "record_waves")).drop("benchmark_id")),
         ("processed", "surf_scores", scores),
@@ -194,12 +195,18 @@ def _zone_datasets(spark: SparkSession, base_dir: str, settings: Settings) -> li
     ]
 
 
+def zones(spark: SparkSession, base_dir: str) -> VersionedTables:
+    """The published zones; a dataset is the table ``{zone}/{dataset}``."""
+    return VersionedTables(spark, job_dir(spark, "zones", base_dir))
+
+
 def publish_zones(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write raw, processed and final datasets under ``{zone}/{dataset}`` and report,
     per dataset, the rows and files written. A dataset whose inputs are missing is
-    skipped, not an error."""
+    skipped, not an error. The release becomes current as a whole once everything is
+    written; a run that stops before leaves the last one as it was."""
     prepare(spark)
-    root = job_dir(spark, "zones", base_dir)
+    release = zones(spark, base_dir)
     reports = []
     for zone, name, build in _zone_datasets(spark, base_dir, settings):
         try:
@@ -208,9 +215,7 @@ def publish_zones(spark: SparkSession, base_dir: str, settings: Settings = DEFAU
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 continue
             raise
-        path = f"{root}/{zone}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
+        stored = spark.read.parquet(release.replace(f"{zone}/{name}", df))
         reports.append(
             stored.select(F.col("_metadata.file_path").alias("_f")).agg(
                 F.lit(zone).alias("zone"),
@@ -219,6 +224,7 @@ def publish_zones(spark: SparkSession, base_dir: str, settings: Settings = DEFAU
                 F.count_distinct("_f").alias("file_count"),
             )
         )
+    release.commit()
     return W.union_all(reports)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swellkit.functions import columns as C
 from swellkit.operators import cleaning
 from swellkit.plans import ingest
+from swellkit.sources.versions import VersionedTables
 from swellkit.streaming import jobs
 
 
@@ -67,6 +68,37 @@ def test_poll_spread_over_two_files_keeps_all_stations(spark, sf_small, tmp_path
     assert snapshot.count() == len(rows)
 
 
+def feed_body(hour: int, height: float) -> str:
+    """A made-up feed with one reading."""
+    return f"#YY MM DD hh mm WDIR WSPD GST WVHT DPD APD MWD PRES ATMP WTMP DEWP VIS PTDY TIDE\n#yr\n2024 07 01 {hour} 00 200 5.0 6.0 {height} 9.0 6.0 210 1015 20 21 15 MM MM MM\n"
+
+
+def test_each_poll_of_a_batch_is_published_in_turn(spark, tmp_path):
+    stations = spark.createDataFrame([("b1", "cove"), ("b2", "bay")], "_buoy string, location string")
+
+    def polls(*rows):
+        table = [(i, buoy, dt.datetime(2024, 7, 1, hour, minute), feed_body(hour, height)) for i, (buoy, hour, minute, height) in enumerate(rows)]
+        return spark.createDataFrame(table, "snapshot_id long, buoy_id string, polled_at timestamp, body string")
+
+    def seen(version):
+        rows = jobs.current_snapshot(VersionedTables(spark, str(tmp_path), version)).collect()
+        return {(r.poll_number, r.location, r.wave_height_m) for r in rows}
+
+    first = polls(("b1", 10, 5, 1.0), ("b2", 10, 6, 2.0), ("b1", 11, 5, 3.0), ("b1", 11, 9, 3.5), ("b2", 12, 1, 4.0))
+    jobs.publish_polls(VersionedTables(spark, str(tmp_path)), first, stations, 0)
+    assert [seen(v) for v in (1, 2, 3)] == [{(1, "cove", 1.0), (1, "bay", 2.0)}, {(2, "cove", 3.5)}, {(3, "bay", 4.0)}]
+    # The rest of the last poll, one that comes late, and a repeated batch.
+    jobs.publish_polls(VersionedTables(spark, str(tmp_path)), polls(("b1", 12, 2, 5.0), ("b1", 9, 0, 0.5)), stations, 1)
+    jobs.publish_polls(VersionedTables(spark, str(tmp_path)), first, stations, 1)
+    assert seen(None) == {(4, "bay", 4.0), (4, "cove", 5.0)}
+
+
+def test_storm_line_with_an_open_quote_needs_thirteen_fields(spark):
+    lines = [('2015,5,201505,3,TEXAS,48,1,2,C,3,"A, B, C, D',), ('2015,5,201505,3,TEXAS,48,1,2,C,3,A,WFO,Hail,"x, y',)]
+    got = cleaning.parse_storm_csv(spark.createDataFrame(lines, "line string")).collect()
+    assert [r.event_type for r in got] == ["Hail"]
+
+
 def test_storm_lines_keep_an_empty_type_and_drop_short_ones(spark):
     full = '2015,5,201505,3,TEXAS,48,1,2,C,3,"A, B",WFO,,x,y,0,0,1,0,,,S,,,"a, ""b"""'
     short = '2015,5,201505,3,TEXAS,48,1,2,C,3,"A, B",WFO'
