@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,9 +50,9 @@ def sketch(sets: np.ndarray, offsets: np.ndarray, places: int = PLACES) -> np.nd
     return full.reshape(-1, places)
 
 
-def _text_sets(texts: pd.Series, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _text_sets(texts: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """The shingle sets of texts, some texts at a time."""
-    values = texts.tolist()
+    values = texts.to_pylist()
     for begin, end in batches((len(t or "") for t in values), TEXT_BYTES):
         yield begin, end, *shingles(hash_words(values[begin:end], TABLE), size)
 
@@ -60,9 +61,9 @@ def sketch_texts(documents: DataFrame, size: int) -> DataFrame:
     """For each (doc_id, text): set size, a 128-bit hash of the set, a key for each band and
     the lowest bits of the sketch."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for begin, end, sets, offsets in _text_sets(frame["text"], size):
+            for begin, end, sets, offsets in _text_sets(frame.column("text"), size):
                 counts = np.diff(offsets)
                 places = sketch(sets, offsets)
                 keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[None], len(counts), axis=0)
@@ -72,15 +73,16 @@ def sketch_texts(documents: DataFrame, size: int) -> DataFrame:
                 bits[:, :PLACES] = mix(places) & np.uint64(1)
                 bits = np.packbits(bits, axis=1).view(np.int64)
                 sums = [np.concatenate([[0], np.cumsum(mix(sets + np.uint64(s)))]).astype(np.uint64) for s in (1, 2)]
-                yield pd.DataFrame({
-                    "doc_id": frame["doc_id"].to_numpy()[begin:end],
+                found = {
+                    "doc_id": frame.column("doc_id")[begin:end],
                     "n_shingles": counts,
                     **{c: (s[offsets[1:]] - s[offsets[:-1]]).view(np.int64) for c, s in zip(("set_a", "set_b"), sums)},
-                    "bands": list(keys.view(np.int64)),
+                    "bands": pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
                     **{f"bits{i}": bits[:, i] for i in range(3)},
-                })
+                }
+                yield pa.record_batch([c if isinstance(c, pa.Array) else pa.array(c) for c in found.values()], list(found))
 
-    return documents.select("doc_id", "text").mapInPandas(
+    return documents.select("doc_id", "text").mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, bits0 long, bits1 long, bits2 long"
     )
 
@@ -94,16 +96,14 @@ def _alike(a: str, b: str) -> Column:
 def _sets_of(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
     """The whole shingle sets (id, shingles) of the documents named in ``ids`` (id)."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            for begin, end, sets, offsets in _text_sets(frame["text"], size):
-                yield pd.DataFrame({
-                    "id": frame["doc_id"].to_numpy()[begin:end],
-                    "shingles": np.split(sets.view(np.int64), offsets[1:-1]),
-                })
+            for begin, end, sets, offsets in _text_sets(frame.column("text"), size):
+                shingles = pa.array(np.split(sets.view(np.int64), offsets[1:-1]), pa.list_(pa.int64()))
+                yield pa.record_batch([frame.column("doc_id")[begin:end], shingles], ["id", "shingles"])
 
     wanted = ids.select(F.col("id").alias("doc_id")).distinct()
-    return cut_lineage(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInPandas(run, "id long, shingles array<long>"))
+    return cut_lineage(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "id long, shingles array<long>"))
 
 
 def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
@@ -188,8 +188,9 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
     changes nothing.
 
     Null texts and texts without words have no shingles and link with nothing; repeated rows
-    come back as often as given, and rows that share a doc_id are one node. An empty table
-    gives no rows.
+    come back as often as given, and rows that share a doc_id are one node. Rows without a
+    doc_id belong to their text's group, but can't stand for it: if no row has one, their
+    ``component_id`` and ``kept`` are null. An empty table gives no rows.
     """
     sketches = cut_lineage(sketch_texts(documents, size))
     one_set = ["n_shingles", "set_a", "set_b"]

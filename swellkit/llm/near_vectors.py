@@ -44,11 +44,12 @@ def learn_rotation(sample: np.ndarray, seed: int, rounds: int = 30) -> tuple[np.
 
 
 def encode(vectors: np.ndarray, rotations: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The code bytes of unit vectors; those of another width than the sample are cut or filled up."""
-    width = len(rotations[0][0])
-    fitted = np.zeros((len(vectors), width))
-    fitted[:, : vectors.shape[1]] = vectors[:, :width]
-    return np.concatenate([np.packbits(fitted @ turn >= middle, axis=1) for turn, middle in rotations], axis=1)
+    """The code bytes of unit vectors."""
+    return np.concatenate([np.packbits(vectors @ turn >= middle, axis=1) for turn, middle in rotations], axis=1)
+
+
+def rotations_for(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    return [learn_rotation(vectors, seed) for seed in range(CODES)]
 
 
 def first_table(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -99,8 +100,8 @@ def near_vectors(rows: DataFrame, cosine: float = 0.93, sample: int = 8192) -> D
     of the same label with at least this cosine), ``component_id`` (smallest vec_id reachable over
     links) and ``kept``.
 
-    The codes are learned on the ``sample`` vectors that come first in a hash order; every
-    vector is coded. Vectors of one label that agree in two of a code's eight chunks meet in a
+    The codes are learned on the ``sample`` vectors that come first in a hash order, one for
+    each length of vector; every vector is coded whole. Vectors of one label that agree in two of a code's eight chunks meet in a
     table entry and are compared in double precision. Entries are compared in blocks that
     return counts and components, never pairs, so a large group of near copies costs no more
     rows than its vectors. Equal vectors are compared once and weigh as many as they are.
@@ -115,18 +116,18 @@ def near_vectors(rows: DataFrame, cosine: float = 0.93, sample: int = 8192) -> D
     nothing = table.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if fit.empty:
         return nothing
-    width = fit.map(len).mode()[0]
-    known = unit(np.stack(fit[fit.map(len) == width]))
-    rotations = [learn_rotation(known, seed) for seed in range(CODES)]
+    rotations = {width: rotations_for(unit(np.stack(part))) for width, part in fit.groupby(fit.map(len))}
     tables = CODES * len(PAIRS)
 
     same = usable_rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.countDistinct("vec_id").alias("weight"))
 
     def code(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for _, part in frame.groupby(frame["embedding"].map(len)):
+            for width, part in frame.groupby(frame["embedding"].map(len)):
                 vectors = unit(np.stack(part["embedding"]))
-                codes = encode(vectors, rotations)
+                if width not in rotations:  # too rare for the sample: a random rotation, the same in every task
+                    rotations[width] = rotations_for(np.zeros((1, width)))
+                codes = encode(vectors, rotations[width])
                 keys = [codes[:, c * 8 + a].astype(np.int64) << 8 | codes[:, c * 8 + b] for c in range(CODES) for a, b in PAIRS]
                 yield pd.DataFrame({
                     "id": part["id"].to_numpy(), "label": part["label"].to_numpy(), "width": vectors.shape[1], "weight": part["weight"].to_numpy(),

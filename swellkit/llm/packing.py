@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +136,9 @@ def places(groups: list[Group]) -> pd.DataFrame:
     return table.sort_values(["length", "first"], ignore_index=True)
 
 
-def _some_texts(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[list[int], list[str]]]:
+def _some_texts(frames: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int | None], list[str]]]:
     for frame in frames:
-        doc_ids, texts = frame["doc_id"].tolist(), [t or "" for t in frame["text"]]
+        doc_ids, texts = frame.column("doc_id").to_pylist(), [t or "" for t in frame.column("text").to_pylist()]
         for begin, end in batches(map(len, texts), TEXT_SIZE):
             yield doc_ids[begin:end], texts[begin:end]
 
@@ -146,7 +147,7 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
     """Pieces of at most ``capacity`` tokens of every (doc_id, text), with the end token."""
     end = np.array([end_id], "<u4").tobytes()
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_ids(tokenizer_path)
         for doc_ids, texts in _some_texts(frames):
             rows = []
@@ -155,9 +156,10 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, end_i
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids_crc32 long")
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 1) -> DataFrame:
@@ -180,20 +182,19 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
     numbered = pieces.withColumns({"_order": F.xxhash64("doc_id", "piece"), "_one": F.lit(1).cast("long")})
     numbered = numbered.withColumn("_slice", even_slice(F.col("_order"), int(counts.sum())))
     numbered = running_total(numbered, ["length"], "_slice", ["_order", "doc_id", "piece"], "_one", "_number", ties=False)
+    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
     shared = documents.sparkSession.sparkContext.broadcast(table)  # its size depends on the capacity alone
 
-    def put(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def put(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         t = {c: shared.value[c].to_numpy() for c in shared.value}
         keys = t["length"] << 48 | t["first"]
         for frame in frames:
-            length, number = frame["length"].to_numpy(), frame["_number"].to_numpy() - 1
+            length, number = frame.column("length").to_numpy(), frame.column("_number").to_numpy() - 1
             row = np.searchsorted(keys, length << 48 | number, "right") - 1
             ahead = number - t["first"][row]
-            frame["sequence_id"] = t["sequence"][row] + ahead // t["times"][row]
-            frame["offset"] = t["offset"][row] + ahead % t["times"][row] * length
-            yield frame.drop(columns="_number")
+            found = t["sequence"][row] + ahead // t["times"][row], t["offset"][row] + ahead % t["times"][row] * length
+            yield pa.record_batch([*map(frame.column, columns), *map(pa.array, found)], [*columns, "sequence_id", "offset"])
 
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    return numbered.select(*columns, "_number").mapInPandas(
+    return numbered.select(*columns, "_number").mapInArrow(
         put, "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
     )

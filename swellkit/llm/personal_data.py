@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,7 +137,7 @@ class Tokens:
     def shape(core: str) -> tuple[int, int, int, int]:
         """Groups of digits, letters, marks and length, coarse enough to learn from a few words."""
         digits = sum(map(core.count, "0123456789"))
-        letters = sum(map(str.isalpha, core[:64]))
+        letters = sum(map(str.isalpha, core))
         return min(digits, 20) // 2, min(letters, 9) // 3, min(core.count("."), 3) * 2 + ("@" in core), min(len(core), 40) // 8
 
     @staticmethod
@@ -273,8 +274,8 @@ def all_spans(texts: list[str], weights: np.ndarray) -> list[list[Span]]:
     return [found[:n] + sorted(found[n:]) for n, found in zip(sure, spans)]
 
 
-def _some_texts(frame: pd.DataFrame) -> Iterator[tuple[int, int, list[str]]]:
-    texts = [t or "" for t in frame["text"]]
+def _some_texts(frame: pa.RecordBatch) -> Iterator[tuple[int, int, list[str]]]:
+    texts = [t or "" for t in frame.column("text").to_pylist()]
     for begin, end in batches(map(len, texts), TEXT_SIZE):
         yield begin, end, texts[begin:end]
 
@@ -295,7 +296,9 @@ def find_personal_data(documents: DataFrame, sample: int = 5000) -> DataFrame:
     """
     weights = learn_field(documents, sample)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    found = [*[f"n_{k}" for k in KINDS], "base_sha256", "spans"]
+
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = (*KINDS, ADDED)
         for frame in frames:
             for begin, end, texts in _some_texts(frame):
@@ -305,12 +308,10 @@ def find_personal_data(documents: DataFrame, sample: int = 5000) -> DataFrame:
                     sure = [s[0] for s in spans if s[0] < len(KINDS)]
                     digest = hashlib.sha256(",".join(told[: len(sure)]).encode()).hexdigest()
                     rows.append((*[sure.count(k) for k in range(len(KINDS))], digest, ",".join(told)))
-                out = pd.DataFrame(rows, columns=[*[f"n_{k}" for k in KINDS], "base_sha256", "spans"])
-                out.insert(0, "doc_id", frame["doc_id"].to_numpy()[begin:end])
-                yield out
+                yield pa.record_batch([frame.column("doc_id")[begin:end], *map(pa.array, zip(*rows))], ["doc_id", *found])
 
     counts = ", ".join(f"n_{k} long" for k in KINDS)
-    return documents.select("doc_id", "text").mapInPandas(run, f"doc_id long, {counts}, base_sha256 string, spans string")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id long, {counts}, base_sha256 string, spans string")
 
 
 def masked(text: str, spans: list[Span]) -> str:
@@ -328,10 +329,10 @@ def mask_personal_data(documents: DataFrame, sample: int = 5000) -> DataFrame:
     rows stay; null texts stay null."""
     weights = learn_field(documents, sample)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
             clean = [masked(t, s) for _, _, texts in _some_texts(frame) for t, s in zip(texts, all_spans(texts, weights))]
-            frame["text"] = pd.Series(clean, frame.index, dtype=object).where(frame["text"].notna(), None)
-            yield frame
+            missing = frame.column("text").is_null().to_numpy(zero_copy_only=False)
+            yield frame.set_column(frame.schema.get_field_index("text"), "text", pa.array(clean, pa.string(), mask=missing))
 
-    return documents.mapInPandas(run, documents.schema)
+    return documents.mapInArrow(run, documents.schema)

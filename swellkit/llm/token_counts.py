@@ -6,12 +6,12 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"  # stands for a space in the vocabulary
-#: Segments whose counts a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Characters of segments whose counts a task remembers before it starts anew.
+REMEMBERED = 16_000_000
 
 
 def read_vocabulary(path: str) -> list[tuple[str, float]]:
@@ -50,6 +50,7 @@ class PieceCounter:
         self.breaks_at_line = not any("\n" in p and p != "\n" for p in pieces)
         self.line = self.best("\n")
         self.known: dict[str, int] = {}
+        self.remembered = 0
 
     def best(self, segment: str) -> int:
         """Pieces of a segment, with spaces already replaced."""
@@ -79,14 +80,16 @@ class PieceCounter:
         text = SPACE + text.replace(" ", SPACE)
         lines = text.split("\n") if self.breaks_at_line else [text]
         total = self.line * (len(lines) - 1)
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
+            self.remembered = 0
         known = self.known
         for line in lines:
             for segment in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", line) if self.breaks_at_space else [line]:
                 n = known.get(segment)
                 if n is None:
                     n = known[segment] = self.best(segment) if segment else 0
+                    self.remembered += len(segment) + 50  # what a short entry takes by itself
                 total += n
         return total
 
@@ -100,9 +103,10 @@ def count_tokens(documents: DataFrame, vocabulary_path: str) -> DataFrame:
     """``doc_id`` and ``n_tokens`` of every (doc_id, text). Null and empty texts have none;
     repeated rows come back as often as given; an empty table gives no rows."""
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = _counter(vocabulary_path)
         for frame in frames:
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "n_tokens": [count(t or "") for t in frame["text"]]})
+            counts = pa.array([count(t or "") for t in frame.column("text").to_pylist()], pa.int64())
+            yield pa.record_batch([frame.column("doc_id"), counts], ["doc_id", "n_tokens"])
 
-    return documents.select("doc_id", "text").mapInPandas(run, "doc_id long, n_tokens long")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_tokens long")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from string import ascii_uppercase
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ FEATURES = 256
 #: Lengths in bytes of word beginnings that are features beside whole words, so inflected forms count together.
 STEMS = (4, 5, 6)
 TEXT_SIZE = 1 << 20
+_ASCII = re.compile("[\\x00-\\x7f]+")
 #: Words are runs of letters; bytes beyond ASCII count as letters.
 TABLE = lower_ascii(bytes(b for b in range(128) if not chr(b).isalpha()))
 
@@ -27,11 +31,11 @@ def style(text: str) -> np.ndarray:
     """Features of a text's form: how much of it is marks or capitals, and how varied its words are."""
     size = max(1, len(text))
     marks = sum(map(text.count, "!$%&*#|"))
-    sample = text[:: max(1, len(text) // 4096)]
+    capitals = sum(map(text.count, ascii_uppercase)) + (0 if text.isascii() else sum(map(str.isupper, _ASCII.sub("", text))))
     words = text.split()
     values = [
         int(np.ceil(np.log2(1 + 1000 * marks / size))),
-        int(10 * sum(map(str.isupper, sample)) / max(1, len(sample))),
+        int(10 * capitals / size),
         int(10 * len(set(words)) / max(1, len(words))),
         min(12, size.bit_length()),
     ]
@@ -196,23 +200,22 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, categories: tuple[st
     """
     chain = learn_chain(documents, labels, list(categories), sample)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            p = predict([t or "" for t in frame["text"]], chain)
-            out = pd.DataFrame(p, columns=[f"p_{c}" for c in categories])
-            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
-            yield out.assign(rejected=p[:, -1] > 0.5)
+            p = predict([t or "" for t in frame.column("text").to_pylist()], chain)
+            columns = [frame.column("doc_id"), *map(pa.array, p.T), pa.array(p[:, -1] > 0.5)]
+            yield pa.record_batch(columns, ["doc_id", *[f"p_{c}" for c in categories], "rejected"])
 
     schema = "doc_id long, " + ", ".join(f"p_{c} double" for c in categories) + ", rejected boolean"
-    return documents.select("doc_id", "text").mapInPandas(run, schema)
+    return documents.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame, categories: tuple[str, ...] = ("junk", "toxic"), sample: int = 10_000) -> DataFrame:
     """The rows of ``documents`` that the chain does not reject, unchanged."""
     chain = learn_chain(documents, labels, list(categories), sample)
 
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for frame in frames:
-            yield frame[predict([t or "" for t in frame["text"]], chain)[:, -1] <= 0.5]
+            yield frame.filter(pa.array(predict([t or "" for t in frame.column("text").to_pylist()], chain)[:, -1] <= 0.5))
 
-    return documents.mapInPandas(run, documents.schema)
+    return documents.mapInArrow(run, documents.schema)

@@ -9,8 +9,8 @@ from functools import lru_cache
 
 import numpy as np
 
-#: Words whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
+#: Bytes of words and ids that a task remembers before it starts anew.
+REMEMBERED = 1 << 26
 LATIN = [chr(i) for i in range(1, 256)]
 
 
@@ -60,6 +60,7 @@ class WordIds:
         self.part = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{letters}]+|[{numbers}]|[^ {letters}{numbers}]+")
         self.odd = re.compile(r"[^\x01-\x84\x86-\x9f\xa1-\xff]|<\|")
         self.known: dict[bytes, bytes] = {}
+        self.remembered = 0
 
     def _learn(self, words: list[bytes]) -> None:
         text = b" ".join(words).decode()
@@ -78,8 +79,9 @@ class WordIds:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > REMEMBERED:
+        if self.remembered > REMEMBERED:
             self.known.clear()
+            self.remembered = 0
         split = []
         for text in texts:
             data = text.encode("utf-8", "replace")
@@ -89,6 +91,7 @@ class WordIds:
         new = {w for words, ids in zip(split, found) if None in ids for w, i in zip(words, ids) if i is None}
         if new:
             self._learn(list(new))
+            self.remembered += sum(len(w) + len(self.known[w]) + 170 for w in new)  # 170: what an entry takes by itself
             found = [
                 [self.known[w] if i is None else i for w, i in zip(words, ids)] if None in ids else ids
                 for words, ids in zip(split, found)
