@@ -22,10 +22,10 @@ from swellkit.sources.tables import read_table
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``row``, stored so that it stays the same however
-    often the rows are read. A doc_id may be missing or repeated; a row's number never is."""
+    """Each row of ``docs`` as ``doc`` with its number as ``row``, stored so that it stays the same
+    however often the rows are read. A doc_id may be missing or repeated; a row's number never is."""
     path = f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}/numbered"
-    docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -39,10 +39,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     """One row of each group of near copies, the one with the smallest doc_id. Rows without a
     doc_id take part and come last; of rows that repeat a doc_id, the first one counts."""
     rows = number_rows(spark, docs)
-    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id")
+    groups = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row"))
-    kept = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first.row"), "row", "left_semi").select(docs.columns)
+    kept = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -54,8 +54,9 @@ def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: not at all, once or twice. Each row
     counts for itself, with or without a doc_id."""
     rows = number_rows(spark, docs)
-    mixed = mix_sources(rows.select("row", "source", count_words(F.col("text")).alias("size")), "row", "source", "size")
-    return rows.join(mixed.where("copies > 0").select("row", "copies"), "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    mixed = mix_sources(rows.select("row", "doc.source", count_words(F.col("doc.text")).alias("size")), "row", "source", "size")
+    taken = mixed.where("copies > 0").select("row", F.sequence(F.lit(1), F.col("copies")).alias("copies"))
+    return rows.join(taken, "row").select("doc", F.explode("copies")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
