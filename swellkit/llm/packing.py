@@ -68,10 +68,12 @@ def configurations(counts: np.ndarray, rounds: int) -> list[tuple[dict[int, int]
     each = max(1.0, float(counts @ np.arange(capacity + 1)) / capacity / rounds)
     covered = np.zeros(capacity + 1)
     found = []
-    for _ in range(rounds):
+    for _ in range(2 * rounds):
         prices = np.zeros(capacity + 1)
-        # Dear are lengths that take much room and are still uncovered.
-        prices[lengths] = lengths * np.exp(-4 * covered[lengths] / counts[lengths]) * (covered[lengths] < counts[lengths])
+        # Dear are lengths that take much room and are still uncovered. The last few documents
+        # of a length would only hold up those that share their configuration.
+        uncovered = counts[lengths] - covered[lengths]
+        prices[lengths] = lengths * np.exp(-4 * covered[lengths] / counts[lengths]) * (uncovered >= max(1, each / 4))
         if not prices.any():
             break
         chosen = best_configuration(prices)
@@ -83,26 +85,57 @@ def configurations(counts: np.ndarray, rounds: int) -> list[tuple[dict[int, int]
     return found
 
 
-def plan_sequences(counts: np.ndarray, rounds: int = 150) -> list[Group]:
-    """Sequences for ``counts[n]`` documents of n tokens each, n up to the capacity.
+def size_classes(capacity: int) -> np.ndarray:
+    """For each length the largest length of its class. Classes are at most 1/128 wide, so a
+    configuration of classes serves many documents and wastes little room."""
+    lengths = np.arange(capacity + 1)
+    width = 1 << np.maximum(np.frexp(lengths)[1] - 8, 0)
+    return np.minimum(-(-lengths // width) * width, capacity)
+
+
+def planned_sequences(left: np.ndarray, rounds: int) -> list[Group]:
+    """Whole sequences from the fractional packing. Their documents are taken from ``left``.
 
-    The fractional packing is rounded down to whole sequences. Best fit packs the rest,
-    longest first, into the sequence with the least room that is enough. Both work on
-    counts of equal lengths, so the time depends on the capacity, not on the documents.
+    The program is solved for classes of similar lengths. Each sequence of a configuration then
+    takes the longest documents left of its classes; sequences of the same lengths form a group.
     """
-    capacity = len(counts) - 1
-    left = counts.astype(np.int64).copy()
-    left[0] = 0
-    groups: dict[int, list[Group]] = defaultdict(list)  # by free room
-    if left[capacity]:
-        groups[0].append(Group(((capacity, 1),), int(left[capacity])))
+    capacity, groups = len(left) - 1, []
+    if left[capacity]:  # these fill a sequence by themselves
+        groups.append(Group(((capacity, 1),), int(left[capacity])))
         left[capacity] = 0
-    for chosen, amount in configurations(left, rounds):
-        copies = min([int(amount), *(int(left[n]) // k for n, k in chosen.items())])
-        if copies > 0:
-            for n, k in chosen.items():
-                left[n] -= copies * k
-            groups[capacity - sum(n * k for n, k in chosen.items())].append(Group(tuple(chosen.items()), copies))
+    classes = size_classes(capacity)
+    counts = np.bincount(classes, left, capacity + 1).astype(np.int64)
+    members = {top: np.flatnonzero((classes == top) & (left > 0)).tolist() for top in np.flatnonzero(counts).tolist()}
+    for chosen, amount in configurations(counts, rounds):
+        copies = min([round(amount), *(int(counts[c]) // k for c, k in chosen.items())])
+        for c, k in chosen.items():
+            counts[c] -= copies * k
+        while copies > 0:
+            content: dict[int, int] = {}
+            for c, k in chosen.items():
+                lengths = members[c]
+                while not left[lengths[-1]]:
+                    lengths.pop()
+                at = -1
+                while k:
+                    content[lengths[at]] = min(k, int(left[lengths[at]]))
+                    k -= content[lengths[at]]
+                    at -= 1
+            same = min([copies, *(int(left[n]) // k for n, k in content.items())])
+            for n, k in content.items():
+                left[n] -= same * k
+            groups.append(Group(tuple(content.items()), same))
+            copies -= same
+    return groups
+
+
+def best_fit(left: np.ndarray, started: list[Group]) -> list[Group]:
+    """All sequences once the documents in ``left`` are packed too: longest first, into the
+    started sequence with the least room that is enough, or into a new one."""
+    capacity, left = len(left) - 1, left.copy()
+    groups: dict[int, list[Group]] = defaultdict(list)  # by free room
+    for group in started:
+        groups[capacity - sum(n * k for n, k in group.content)].append(group)
     for n in np.flatnonzero(left)[::-1].tolist():
         while left[n]:
             room = next((r for r in range(n, capacity) if groups.get(r)), None)
@@ -121,6 +154,22 @@ def plan_sequences(counts: np.ndarray, rounds: int = 150) -> list[Group]:
     return [g for room in sorted(groups) for g in groups[room]]
 
 
+def plan_sequences(counts: np.ndarray, rounds: int = 200) -> list[Group]:
+    """Sequences for ``counts[n]`` documents of n tokens each, n up to the capacity.
+
+    Most sequences come from the fractional packing, rounded to whole ones; best fit packs what
+    rounding leaves. Where most documents fill over half a sequence, few can be combined and the
+    rough solution may be poor: if best fit alone needs over 1% fewer sequences, its plan is
+    taken. All of it works on counts of equal lengths, so the time depends on the capacity,
+    not on the documents.
+    """
+    counts = np.append(0, counts[1:]).astype(np.int64)
+    left = counts.copy()
+    mixed = best_fit(left, planned_sequences(left, rounds))
+    plain = best_fit(counts, [])
+    return plain if sum(g.count for g in plain) < 0.99 * sum(g.count for g in mixed) else mixed
+
+
 def places(groups: list[Group]) -> pd.DataFrame:
     """Where the documents of each length go: those numbered from ``first`` on fill
     ``times`` places of each sequence from ``sequence`` on, at ``offset``."""

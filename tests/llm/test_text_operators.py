@@ -270,3 +270,18 @@ def test_toxicity_chain_on_held_out_documents(spark):
     assert not got[1000] and not got[1001]
     assert toxicity.without_toxic(df, known).count() == sum(not r for r in got.values())
     assert not any(r.rejected for r in toxicity.score_toxicity(df, known.limit(0)).collect())
+
+
+def test_most_sequences_come_from_the_packing_program():
+    counts = np.bincount(np.minimum(np.random.default_rng(1).lognormal(6, 1, 200_000).astype(int) + 1, 4096), minlength=4097)
+    left = counts.copy()
+    planned = sum(g.count for g in packing.planned_sequences(left, rounds=200))
+    groups = packing.plan_sequences(counts)
+    total, used = sum(g.count for g in groups), np.zeros_like(counts)
+    for g in groups:
+        assert sum(n * k for n, k in g.content) <= 4096
+        for n, k in g.content:
+            used[n] += k * g.count
+    assert (used == counts).all()
+    assert planned > 0.7 * total
+    assert total < 1.01 * (counts @ np.arange(4097)) / 4096
