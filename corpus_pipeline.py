@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from swellkit.llm.near_copies import near_copies
 from swellkit.llm.packing import pack_documents
 from swellkit.llm.personal_data import mask_personal_data
 from swellkit.llm.toxicity import without_toxic
-from swellkit.session import work_dir
+from swellkit.session import stored_meanwhile, work_dir
+from swellkit.sources.sinks import store_run
 from swellkit.sources.tables import read_table
 
 
@@ -74,11 +76,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All stages in order. Each result is stored in the shared working folder and read
-    again, so a lost executor never costs more than the stage at work."""
-    docs, folder = read_table(spark, base_dir, "documents"), f"{work_dir(spark)}/corpus/{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, base_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    """All stages in order. Each result is stored in the shared working folder and read again, so
+    a lost executor never costs more than the stage at work. A result is removed once the next
+    one is stored; the last one stays."""
+    docs, before = read_table(spark, base_dir, "documents"), ExitStack()
+    try:
+        for _, stage in STAGES[:-1]:
+            now = ExitStack()
+            docs = now.enter_context(stored_meanwhile(stage(spark, docs, base_dir)))
+            before.close()
+            before = now
+        return store_run(STAGES[-1][1](spark, docs, base_dir), f"{work_dir(spark)}/corpus")
+    finally:
+        before.close()

@@ -7,6 +7,8 @@ import os
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -151,3 +153,18 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     does not force recomputation from the raw inputs."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame) -> Iterator[DataFrame]:
+    """The rows of ``df``, stored in the shared folder for the length of a ``with`` block.
+    For large intermediate tables: a checkpoint would take its space until the job's folder is
+    cleared. Whatever is built on the rows must be stored itself before the block ends."""
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/meanwhile/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
