@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swellkit.llm.components import connected_components
 from swellkit.llm.words import SPACES, batches, hash_words, lower_ascii, mix, shingles
-from swellkit.session import cut_lineage
+from swellkit.session import cut_lineage, stored_meanwhile
 
 #: A sketch has BANDS bands of ROWS places. Two sets of similarity 0.8 share no band once in 150,000 times.
 BANDS, ROWS = 30, 5
@@ -103,16 +103,16 @@ def _sets_of(ids: DataFrame, documents: DataFrame, size: int) -> DataFrame:
                 yield pa.record_batch([frame.column("doc_id")[begin:end], shingles], ["id", "shingles"])
 
     wanted = ids.select(F.col("id").alias("doc_id")).distinct()
-    return cut_lineage(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "id long, shingles array<long>"))
+    return documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
 
 
 def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
-    sets = _sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), documents, size)
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
-    both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
-    common = F.size(F.array_intersect("sa", "sb"))
-    return both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b")
+    with stored_meanwhile(_sets_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), documents, size)) as sets:
+        both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa")), "a")
+        both = both.join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb")), "b")
+        common = F.size(F.array_intersect("sa", "sb"))
+        return cut_lineage(both.where(common * 100 >= (F.size("sa") + F.size("sb") - common) * percent).select("a", "b"))
 
 
 def common_counts(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
@@ -152,8 +152,7 @@ def remaining_links(groups: DataFrame, documents: DataFrame, size: int, percent:
         every = F.explode(F.sequence(F.lit(0), (cuts[other] - 1).cast("int")))
         part = rows.where("component <> main") if side == "x" else rows
         sides.append(part.select("group", "id", "component", own.alias(side), every.alias(other), F.lit(side == "x").alias("seeks")))
-    tiles = sides[0].unionByName(sides[1]).join(_sets_of(rows, documents, size), "id")
-    tiles = tiles.groupBy("group", "x", "y").agg(*[F.collect_list(c).alias(c) for c in ("seeks", "id", "component", "shingles")])
+    members = sides[0].unionByName(sides[1])
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -172,7 +171,10 @@ def remaining_links(groups: DataFrame, documents: DataFrame, size: int, percent:
                 found.append(np.stack([ids[x][i[first]], ids[y][j[first]]]))
             yield pd.DataFrame(np.concatenate(found, axis=1).T, columns=["a", "b"])
 
-    return tiles.select("seeks", "id", "component", "shingles").mapInPandas(compare, "a long, b long")
+    with stored_meanwhile(_sets_of(rows, documents, size)) as sets:
+        tiles = members.join(sets, "id").groupBy("group", "x", "y")
+        tiles = tiles.agg(*[F.collect_list(c).alias(c) for c in ("seeks", "id", "component", "shingles")])
+        return cut_lineage(tiles.select("seeks", "id", "component", "shingles").mapInPandas(compare, "a long, b long"))
 
 
 def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -208,7 +210,7 @@ def near_copies(documents: DataFrame, size: int = 5, percent: int = 80) -> DataF
         stars.join(bits.alias("x"), F.col("a") == F.col("x.doc_id")).join(bits.alias("y"), F.col("b") == F.col("y.doc_id"))
         .where(_alike("x", "y")).select("a", "b")
     )
-    links = cut_lineage(verified(cut_lineage(close), documents, size, percent))
+    links = verified(cut_lineage(close), documents, size, percent)
     joined = cut_lineage(connected_components(links))
 
     # Texts that share a band also share its middle text, so each group has one middle.

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+
 import corpus_pipeline
+from swellkit.session import work_dir
 
 DOCS = "doc_id long, text string, source string"
 TEXTS = [" ".join(f"{word}{i}" for word in ("sand", "reef", "tide", "swell", "wind", "foam", "gull")) for i in range(8)]
@@ -21,3 +24,10 @@ def test_one_row_of_each_group_stays(spark):
     df = spark.createDataFrame([(i, TEXTS[t], "a") for i, t in ids], DOCS)
     got = sorted((r.text, r.doc_id) for r in corpus_pipeline.drop_near_copies(spark, df, "").collect())
     assert got == list(zip(TEXTS[:4], [5, 3, 3, None]))
+
+
+def test_run_keeps_only_its_last_result(spark, sf_tiny):
+    packed = corpus_pipeline.run(spark, sf_tiny)
+    assert packed.count() > 0 and "sequence_id" in packed.columns
+    meanwhile = f"{work_dir(spark)}/meanwhile"
+    assert not [name for name in os.listdir(meanwhile.removeprefix("file:"))]
