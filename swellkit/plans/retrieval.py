@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,14 +47,14 @@ def _numbered_chunks(chunks: DataFrame) -> DataFrame:
     return numbered.drop("_all")
 
 
-def embed_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Chunks and questions encoded by one encoder fitted on the chunks:
-    (item_type, item_id, text, embedding)."""
+def embed_chunks(spark: SparkSession, base_dir: str, encoder: EM.BatchEncoder | None = None) -> DataFrame:
+    """Chunks and questions encoded by one encoder, the given one or one fitted on the
+    chunks: (item_type, item_id, text, embedding)."""
     chunks = _numbered_chunks(chunk_documents(spark, base_dir))
-    model = EM.fit_encoder(chunks)
+    encode = encoder or partial(EM.encode, EM.fit_encoder(chunks))
     questions = read_table(spark, base_dir, "questions")
-    c = EM.encode(model, chunks).select(F.lit("chunk").alias("item_type"), F.col("chunk_id").alias("item_id"), "text", "embedding")
-    q = EM.encode(model, questions, "question").select(
+    c = encode(chunks).select(F.lit("chunk").alias("item_type"), F.col("chunk_id").alias("item_id"), "text", "embedding")
+    q = encode(questions, "question").select(
         F.lit("question").alias("item_type"), F.col("question_id").alias("item_id"), "text", "embedding"
     )
     return c.unionByName(q)
@@ -85,43 +88,52 @@ def assemble_context(spark: SparkSession, base_dir: str, k: int = 3) -> DataFram
     return AN.assemble_context(neighbours, docs)
 
 
-def rag_index_build(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def _index_dir(spark: SparkSession, base_dir: str, encoder: EM.BatchEncoder | None) -> str:
+    return job_dir(spark, f"rag_index-{encoder.name}" if encoder else "rag_index", base_dir)
+
+
+def rag_index_build(
+    spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS, encoder: EM.BatchEncoder | None = None
+) -> DataFrame:
     """Build the retrieval index once: corpus (knowledge files and the score
-    document), chunks, the fitted encoder and the stored vector table."""
+    document), chunks, the encoder if it is fitted here, and the stored vector table."""
     prepare(spark)
-    root = job_dir(spark, "rag_index", base_dir)
+    root = _index_dir(spark, base_dir, encoder)
     corpus = load_corpus(spark, base_dir)
     chunks = _numbered_chunks(CH.chunk_documents(corpus, settings.chunk_size, settings.chunk_overlap))
     chunks.write.mode("overwrite").parquet(f"{root}/chunks")
     stored_chunks = spark.read.parquet(f"{root}/chunks")
-    model = EM.fit_encoder(stored_chunks)
-    model.write().overwrite().save(f"{root}/encoder")
-    vectors = EM.encode(model, stored_chunks).select("chunk_id", "source", "chunk_no", "text", "embedding")
+    encode = encoder
+    if encoder is None:
+        model = EM.fit_encoder(stored_chunks)
+        model.write().overwrite().save(f"{root}/encoder")
+        encode = partial(EM.encode, model)
+    vectors = encode(stored_chunks).select("chunk_id", "source", "chunk_no", "text", "embedding")
     vectors.write.mode("overwrite").parquet(f"{root}/vectors")
     return spark.read.parquet(f"{root}/vectors")
 
 
-def _index(spark: SparkSession, base_dir: str) -> tuple[DataFrame, PipelineModel]:
-    root = job_dir(spark, "rag_index", base_dir)
+def _index(spark: SparkSession, base_dir: str, encoder: EM.BatchEncoder | None) -> tuple[DataFrame, Callable[..., DataFrame]]:
+    root = _index_dir(spark, base_dir, encoder)
     try:
         vectors = spark.read.parquet(f"{root}/vectors")
-        model = PipelineModel.load(f"{root}/encoder")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) and "Input path" not in str(err):
             raise
-        vectors = rag_index_build(spark, base_dir)
-        model = PipelineModel.load(f"{root}/encoder")
-    return vectors, model
+        vectors = rag_index_build(spark, base_dir, encoder=encoder)
+    return vectors, encoder or partial(EM.encode, PipelineModel.load(f"{root}/encoder"))
 
 
-def answer_questions(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def answer_questions(
+    spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS, encoder: EM.BatchEncoder | None = None
+) -> DataFrame:
     """Every question answered at once: encoded with the index's encoder, matched to
     its three nearest chunks, the chunks assembled into a context and the answer
     template filled."""
     prepare(spark)
-    vectors, model = _index(spark, base_dir)
+    vectors, encode = _index(spark, base_dir, encoder)
     questions = read_table(spark, base_dir, "questions")
-    encoded = EM.encode(model, questions, "question")
+    encoded = encode(questions, "question")
     neighbours = KN.knn_join(encoded, vectors, settings.top_k, query_id="question_id", query_vec="embedding",
                              cand_id="chunk_id", cand_vec="embedding")
     passages = vectors.select(F.col("chunk_id").alias("neighbour_id"), F.col("text").alias("passage"))

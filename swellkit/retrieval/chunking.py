@@ -1,15 +1,8 @@
-"""Recursive character chunking of whole documents.
-
-A document is cut at the coarsest separator it contains (blank line, newline,
-space, then between characters); pieces still longer than the chunk size are cut
-again with the finer separators, and neighbouring pieces are merged greedily into
-chunks of at most ``size`` characters, each new chunk starting with up to
-``overlap`` characters of the previous one. Separators stay attached to the
-following piece, and chunks are stripped of surrounding white space.
-"""
+"""Cutting documents into overlapping passages of bounded length."""
 
 from __future__ import annotations
 
+import re
 import sys
 from collections.abc import Iterator
 
@@ -21,79 +14,43 @@ from pyspark.sql import DataFrame
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SEPARATORS = ("\n\n", "\n", " ", "")
-
-
-def _cut(text: str, sep: str) -> list[str]:
-    """Split keeping each separator at the start of the piece that follows it."""
-    if sep == "":
-        return [c for c in text]
-    parts = text.split(sep)
-    pieces = [parts[0]] + [sep + p for p in parts[1:]]
-    return [p for p in pieces if p != ""]
+#: Where a passage may end, best first: after a paragraph, a line, a sentence, a word.
+ENDS = ("\n\n", "\n", ". ", " ")
+_SPACE = re.compile(r"\s")
 
 
-def _merge(pieces: list[str], size: int, overlap: int) -> list[str]:
-    chunks: list[str] = []
-    window: list[str] = []
-    total = 0
-    for piece in pieces:
-        n = len(piece)
-        if window and total + n > size:
-            text = "".join(window).strip()
-            if text:
-                chunks.append(text)
-            while window and (total > overlap or total + n > size):
-                total -= len(window[0])
-                window.pop(0)
-        window.append(piece)
-        total += n
-    text = "".join(window).strip()
-    if text:
-        chunks.append(text)
-    return chunks
+def passages(text: str, size: int, overlap: int) -> Iterator[tuple[int, int]]:
+    """Start and end of each passage. One ends at the best place in the second half of the
+    ``size`` characters it may take, or is cut there if it has none. The next one starts at a
+    word within its last ``overlap`` characters, or where it ends."""
+    start = 0
+    while len(text) - start > size:
+        last = start + size
+        places = (text.rfind(mark, start + size // 2, last) + len(mark) for mark in ENDS if mark in text[start + size // 2 : last])
+        end = next(places, last)
+        yield start, end
+        word = _SPACE.search(text, max(end - overlap, start), end - 1) if overlap else None
+        start = word.end() if word else end
+    yield start, len(text)
 
 
-def split_text(text: str, size: int = 500, overlap: int = 50, separators=SEPARATORS) -> list[str]:
-    """Chunks of at most ``size`` characters covering the whole text."""
-    if text is None:
-        return []
-    sep, finer = separators[-1], ()
-    for i, s in enumerate(separators):
-        if s == "" or s in text:
-            sep, finer = s, tuple(separators[i + 1:])
-            break
-    out: list[str] = []
-    short: list[str] = []
-    for piece in _cut(text, sep):
-        if len(piece) < size:
-            short.append(piece)
-            continue
-        if short:
-            out.extend(_merge(short, size, overlap))
-            short = []
-        if finer:
-            out.extend(split_text(piece, size, overlap, finer))
-        else:
-            out.append(piece)
-    if short:
-        out.extend(_merge(short, size, overlap))
-    return out
+def split_text(text: str | None, size: int = 500, overlap: int = 50) -> list[str]:
+    """Passages of at most ``size`` characters that cover the whole text, without white space
+    around them. ``overlap`` is under half of ``size``. A blank text has none."""
+    found = (text[start:end].strip() for start, end in passages(text or "", size, overlap)) if text else ()
+    return [passage for passage in found if passage]
 
 
 CHUNK_SCHEMA = "source string, chunk_no int, text string"
 
 
 def chunk_documents(docs: DataFrame, size: int = 500, overlap: int = 50) -> DataFrame:
-    """(source, chunk_no, text) for every chunk of every ``(source, content)``
+    """(source, chunk_no, text) for every passage of every ``(source, content)``
     document. Documents are processed where they lie, in Arrow batches."""
 
     def chunk_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for source, content in zip(batch["source"], batch["content"]):
-                for i, chunk in enumerate(split_text(content, size, overlap)):
-                    rows.append((source, i, chunk))
+            rows = [(source, i, chunk) for source, text in zip(batch["source"], batch["content"]) for i, chunk in enumerate(split_text(text, size, overlap))]
             yield pd.DataFrame(rows, columns=["source", "chunk_no", "text"])
 
     return docs.select("source", "content").mapInPandas(chunk_batches, CHUNK_SCHEMA)

@@ -4,13 +4,16 @@ Texts and vectors here are made up for the test."""
 from __future__ import annotations
 
 import math
+import os
 import random
+import uuid
 
 import numpy as np
 
 from swellkit.plans import retrieval
 from swellkit.retrieval import chunking as CH
 from swellkit.retrieval import knn as KN
+from swellkit.retrieval.embedding import BatchEncoder
 
 
 def test_chunks_bounded_and_covering():
@@ -37,6 +40,39 @@ def test_chunk_edge_documents():
     assert CH.split_text(paras, 20, 0) == ["first paragraph", "second paragraph"]
 
 
+def test_passages_leave_nothing_out_and_overlap_at_words():
+    draw = random.Random(1)
+    for _ in range(200):
+        text = "".join(draw.choice(["surf", "a", "tide. ", " ", " ", "\n", "\n\n", "\r\n", "é" * 30]) for _ in range(draw.randint(1, 200)))
+        places, reached = list(CH.passages(text, 60, 12)), 0
+        for start, end in places:
+            assert start <= reached and reached - start <= 12 and 0 < end - start <= 60
+            assert start in (0, reached) or text[start - 1].isspace()
+            reached = end
+        assert reached == len(text)
+
+
+def test_encoder_of_the_caller_serves_chunks_and_questions(spark, sf_tiny, tmp_path):
+    loads = str(tmp_path)
+
+    def load():
+        open(f"{loads}/{uuid.uuid4().hex}", "w").close()
+
+        def letters(texts):
+            return np.array([[t.lower().count(c) + 1e-3 for c in "etaoinsh"] for t in texts.tolist()], np.float32)
+
+        return letters
+
+    encoder = BatchEncoder("letters", load, batch_size=8)
+    rows = retrieval.embed_chunks(spark, sf_tiny, encoder).collect()
+    assert {r.item_type for r in rows} == {"chunk", "question"}
+    for r in rows:
+        assert np.allclose(r.embedding, [r.text.lower().count(c) + 1e-3 for c in "etaoinsh"])
+    assert 0 < len(os.listdir(loads)) <= 8 < len(rows) / 8  # loaded once per worker, not per batch
+    answers = retrieval.answer_questions(spark, sf_tiny, encoder=encoder)
+    assert answers.count() == spark.read.parquet(f"{sf_tiny}/questions.parquet").count()
+
+
 def test_chunk_job_keeps_sources(spark, sf_small):
     chunks = retrieval.chunk_documents(spark, sf_small).collect()
     assert chunks and all(len(c.text) <= 500 for c in chunks)
