@@ -4,6 +4,8 @@ lines, so it runs in parallel over every file and never collects a file."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -204,23 +206,36 @@ def clean_storms(lines: DataFrame, stations: DataFrame, settings: Settings = DEF
     return storms_at_stations(parse_storm_csv(body), stations, settings)
 
 
+def names_in(text: "F.Column", names: list[str]) -> "F.Column":
+    """The distinct ``names`` that occur anywhere in a text, overlapping ones included.
+
+    One search looks for all names at each character, so WEST VIRGINIA also gives VIRGINIA.
+    Of names that start at the same character it finds one; a name that begins with another
+    one is therefore looked for in a search of its own.
+    """
+    searches: list[list[str]] = []
+    for name in sorted(names):
+        free = next((s for s in searches if not name.startswith(s[-1])), None)
+        if free is None:
+            searches.append(free := [])
+        free.append(name)
+    patterns = ["(?=(" + "|".join(map(re.escape, s)) + "))" for s in searches]
+    found = [F.regexp_extract_all(text, F.lit(p), F.lit(1)) for p in patterns]
+    return F.array_distinct(F.concat(*found)) if found else F.array().cast("array<string>")
+
+
 def storms_by_location(lines: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Raw storm lines paired with every station whose state name occurs anywhere
     in the line, ignoring case.
 
-    The containment test runs against the few distinct state names (a broadcast
-    nested loop with a bounded side), then an equi-join fans out to the stations.
+    The state names, one per state, are searched for in each line; an equi-join then
+    leads from the names found to the stations.
     """
-    states = bounded_broadcast(
-        stations.select(F.upper("state").alias("_state")).filter(F.col("_state").isNotNull()).distinct(),
-        settings=settings,
-    )
-    body = lines.filter(F.col("line_no") != F.lit(0)).withColumn("_upper", F.upper("line"))
-    hits = body.join(states, F.col("_upper").contains(F.col("_state")), "inner")
-    dim = bounded_broadcast(
-        stations.select(F.col("station_key").alias("location"), F.upper("state").alias("_state")), settings=settings
-    )
-    return hits.join(dim, "_state", "inner").select("location", "file_name", "line_no", "line")
+    dim = stations.select(F.col("station_key").alias("location"), F.upper("state").alias("_state"))
+    names = [r[0] for r in dim.select("_state").where("_state IS NOT NULL").distinct().collect()]
+    body = lines.filter(F.col("line_no") != F.lit(0))
+    hits = body.withColumn("_state", F.explode(names_in(F.upper("line"), names)))
+    return hits.join(bounded_broadcast(dim, settings=settings), "_state").select("location", "file_name", "line_no", "line")
 
 
 BENCHMARK_COLUMNS = [

@@ -112,3 +112,20 @@ def test_envelope_decoding(spark):
     got = {r.seq_no: (r.wave_height_m, r.pct_of_nazare, r.is_surfable)
            for r in D.enrich_live(D.decode_envelopes(df)).collect()}
     assert got == {1: (1.83, 6.98, "Yes"), 6: (99.0, 377.86, "Yes")}
+
+
+def test_overlapping_names_are_all_found(spark):
+    names = ["VIRGINIA", "WEST VIRGINIA", "NEW YORK", "NEW YORK CITY", "YORK", "KANSAS", "ARKANSAS", "ST. JOHN", "A|B"]
+    texts = ["IN WEST VIRGINIA", "NEW YORK CITY, NEW YORK", "NEW YORKS", "ARKANSAS KANSAS", "STX JOHN", "ST. JOHN A|B", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select("text", CL.names_in(F.col("text"), names).alias("found")).collect()
+    for r in rows:
+        assert r.found is None if r.text is None else sorted(r.found) == sorted(n for n in names if n in r.text)
+    assert spark.range(1).select(CL.names_in(F.lit("TEXAS"), [])).first()[0] == []
+
+
+def test_storm_lines_meet_states_without_a_nested_loop(spark):
+    lines = spark.createDataFrame([("f", 1, "Flood in West Virginia"), ("f", 0, "VIRGINIA")], "file_name string, line_no int, line string")
+    stations = spark.createDataFrame([("a", "Virginia"), ("b", "West Virginia"), ("c", "Ohio"), ("d", None)], "station_key string, state string")
+    found = CL.storms_by_location(lines, stations)
+    assert {(r.location, r.line_no) for r in found.collect()} == {("a", 1), ("b", 1)}
+    assert "NestedLoop" not in found._jdf.queryExecution().toString()
