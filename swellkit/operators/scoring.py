@@ -33,23 +33,33 @@ SCORE_SCHEMA = (
 )
 
 
-def station_wave_stats(readings: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Peak and frequency aggregates per station over valid readings, in one pass.
-
-    The rounded record percentage is monotonic in the height, so the maximum of
-    the per-reading values is the rounded value of the maximum height.
-    """
-    valid = R.valid_readings(readings)
+def wave_totals(readings: DataFrame, *by: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Per location (and the columns ``by``), what the peak and frequency scores need of the
+    valid readings. Totals of different readings can be merged: the greatest height, and sums of the rest."""
     h = F.col("wave_height_m")
-    per_key = valid.groupBy("location").agg(
+    return R.valid_readings(readings).groupBy(*by, "location").agg(
         F.max(h).alias("max_wave_height_m"),
         F.count(h).alias("total_readings"),
         F.count_if(C.is_surfable(h, settings)).alias("surfable_readings"),
-        F.avg(h).alias("_avg"),
+        F.sum(h).alias("height_sum"),
     )
-    agg = R.name_stations(per_key, stations, settings).withColumnRenamed("location", "location_key")
+
+
+def station_wave_stats(readings: DataFrame, stations: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Peak and frequency aggregates per station over valid readings, in one pass."""
+    return wave_stats(wave_totals(readings, settings=settings), stations, settings=settings)
+
+
+def wave_stats(totals: DataFrame, stations: DataFrame, *by: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Peak and frequency figures of the totals at known stations.
+
+    The rounded record percentage is monotonic in the height, so the maximum of
+    the per-reading values is the rounded value of the maximum height.
+    """
+    agg = R.name_stations(totals, stations, settings).withColumnRenamed("location", "location_key")
     m = F.col("max_wave_height_m")
     return agg.select(
+        *by,
         "location_name",
         "location_key",
         "max_wave_height_m",
@@ -59,7 +69,7 @@ def station_wave_stats(readings: DataFrame, stations: DataFrame, settings: Setti
         "total_readings",
         "surfable_readings",
         C.round_half_up(F.col("surfable_readings") * F.lit(100.0) / F.col("total_readings")).alias("surfable_pct"),
-        C.round_half_up(F.col("_avg")).alias("avg_wave_height_m"),
+        C.round_half_up(F.col("height_sum") / F.col("total_readings")).alias("avg_wave_height_m"),
     )
 
 
@@ -75,10 +85,10 @@ def surfable_frequency(readings: DataFrame, stations: DataFrame, settings: Setti
     )
 
 
-def normalize_to_max(c: str) -> "F.Column":
-    """``x / max(x) * 100`` across all rows (few: one per station), rounded half to
-    even; 0 when the maximum is 0 or absent."""
-    top = F.max(F.col(c)).over(Window.partitionBy())
+def normalize_to_max(c: str, *within: str) -> "F.Column":
+    """``x / max(x) * 100`` across all rows (few: one per station) or those that are equal in
+    ``within``, rounded half to even; 0 when the maximum is 0 or absent."""
+    top = F.max(F.col(c)).over(Window.partitionBy(*within))
     return F.coalesce(C.round_half_even(F.try_divide(F.col(c), top) * F.lit(100.0)), F.lit(0.0))
 
 
@@ -98,12 +108,17 @@ def score_components(
 ) -> DataFrame:
     """Peak, frequency and seismic parts per station with a valid reading; a station
     without counted quakes gets 0 events and a seismic score of 0."""
-    waves = station_wave_stats(readings, stations, settings)
+    return with_seismic(station_wave_stats(readings, stations, settings), quake_pairs)
+
+
+def with_seismic(waves: DataFrame, quake_pairs: DataFrame, *by: str) -> DataFrame:
+    """Wave figures of stations with their seismic part."""
     seismic = seismic_recurrence(quake_pairs).select(
         F.col("location").alias("location_key"), "total_seismic_events", "seismic_score"
     )
     joined = waves.join(seismic, "location_key", "left")
     return joined.select(
+        *by,
         "location_name",
         "location_key",
         "max_wave_height_ft",
@@ -114,21 +129,22 @@ def score_components(
     )
 
 
-def average_rank(score_col: str) -> "F.Column":
+def average_rank(score_col: str, *within: str) -> "F.Column":
     """Descending rank where tied rows take the integer part of their mean position
     (scores 9, 9, 9, 5, 5, 1 rank 2, 2, 2, 4, 4, 6)."""
-    first = F.rank().over(Window.orderBy(F.col(score_col).desc()))
-    ties = F.count(F.lit(1)).over(Window.partitionBy(score_col))
+    first = F.rank().over(Window.partitionBy(*within).orderBy(F.col(score_col).desc()))
+    ties = F.count(F.lit(1)).over(Window.partitionBy(*within, score_col))
     return F.floor(first + (ties - F.lit(1)) / F.lit(2.0)).cast("int")
 
 
-def surf_score(components: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The weighted surf potential score of each station and its rank, best first.
+def surf_score(components: DataFrame, settings: Settings = DEFAULTS, boards: tuple[str, ...] = ()) -> DataFrame:
+    """The weighted surf potential score of each station and its rank, best first. Rows that
+    differ in the columns ``boards`` are ranked apart.
 
     The peak part rescales the rounded record percentage so the leading station
     gets 100; each part is rounded before weighting.
     """
-    scored = components.withColumn("peak_score", normalize_to_max("pct_of_nazare")).withColumn(
+    scored = components.withColumn("peak_score", normalize_to_max("pct_of_nazare", *boards)).withColumn(
         "surf_potential_score",
         C.round_half_even(
             F.col("peak_score") * F.lit(settings.peak_weight)
@@ -136,8 +152,8 @@ def surf_score(components: DataFrame, settings: Settings = DEFAULTS) -> DataFram
             + F.col("seismic_score") * F.lit(settings.seismic_weight)
         ),
     )
-    ranked = scored.withColumn("rank", average_rank("surf_potential_score"))
-    return ranked.select(*SCORE_COLUMNS)
+    ranked = scored.withColumn("rank", average_rank("surf_potential_score", *boards))
+    return ranked.select(*boards, *SCORE_COLUMNS)
 
 
 def surf_score_from_tables(

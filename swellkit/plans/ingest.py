@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swellkit.operators import archive as AR
 from swellkit.operators import cleaning as CL
+from swellkit.operators import history as HI
 from swellkit.operators import quakes as Q
 from swellkit.operators import readings as R
 from swellkit.operators import scoring as S
-from swellkit.session import job_dir, prepare, resumable_dir, work_dir
+from swellkit.session import fingerprint, job_dir, prepare, resumable_dir, work_dir
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources import sinks
 from swellkit.sources.tables import quake_events, read_table, readings, stations, table_path
@@ -35,6 +36,18 @@ def buoy_archive_merge(spark: SparkSession, base_dir: str, settings: Settings =
     return AR.merge_archive(tables, read_table(spark, base_dir, "buoy_lines"), stations(spark, base_dir), settings)
 
 
+def surf_score_history(spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The station leaderboard after each landed batch of archive files, brought up to date
+    with the files that landed since the last run."""
+    prepare(spark)
+    landed = table_path(base_dir, "buoy_lines")
+    tables = VersionedTables(spark, resumable_dir(spark, "surf_score_history", landed))
+    st = stations(spark, base_dir)
+    pairs = Q.station_quakes(quake_events(spark, base_dir), st, settings)
+    catalogue = " ".join(fingerprint(spark, table_path(base_dir, t)) for t in ("quake_events", "stations"))
+    return HI.update_score_history(tables, read_table(spark, base_dir, "buoy_lines"), st, pairs, catalogue, settings)
+
+
 def buoy_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed buoy archive files with batch, buoy, year, station, line counts and whether the clean job reads them."""
     prepare(spark)
