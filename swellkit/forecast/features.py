@@ -133,12 +133,15 @@ def decode_one_hot(rows: DataFrame, index: DataFrame) -> DataFrame:
     return rows.withColumn("_pos", pos).join(names, "_pos", "left").drop("_pos")
 
 
+def numeric_vector() -> "F.Column":
+    """Numeric features as an array of doubles (NULL entries kept)."""
+    return F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
+
+
 def raw_vector(rows: DataFrame) -> "F.Column":
     """Numeric features followed by the location flags, as an array of doubles (NULL
     entries kept)."""
-    numeric = F.array(*[F.col(c).cast("double") for c in NUMERIC_FEATURES])
-    flags = F.transform("loc_flags", lambda x: x.cast("double"))
-    return F.concat(numeric, flags)
+    return F.concat(numeric_vector(), F.transform("loc_flags", lambda x: x.cast("double")))
 
 
 def feature_names(index_rows: list[str]) -> list[str]:

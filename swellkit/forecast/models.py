@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swellkit.session import cut_lineage
+from swellkit.sources.tables import bounded_broadcast
+
 MODEL_ORDER = ["linear_regression", "random_forest", "gradient_boosting"]
 # Candidate thresholds per feature for the tree models. Finer than Spark's default of
 # 32, so splits come close to an exhaustive threshold search on these few thousand
@@ -18,34 +23,70 @@ TREE_BINS = 128
 LEAF_ROWS = 50
 
 
-def as_vectors(rows: DataFrame, col: str = "features", keep: list[int] | None = None) -> DataFrame:
-    """The feature array as an MLlib vector column ``vec``, optionally only some
-    positions."""
-    arr = F.col(col)
-    if keep is not None:
-        arr = F.array(*[F.get(F.col(col), i) for i in keep])
-    return rows.withColumn("vec", array_to_vector(arr))
-
-
-def linear_positions(train: DataFrame, n_features: int, n_numeric: int) -> list[int]:
-    """Positions kept for least squares: columns constant over the training rows carry
-    no information, and the last location flag is implied by the others and the
-    intercept. Dropping them leaves the fitted values of the least-squares problem
-    unchanged while making its normal equations solvable."""
-    exploded = train.select(F.posexplode("features").alias("pos", "x"))
-    spread = exploded.groupBy("pos").agg((F.max("x") - F.min("x")).alias("range")).collect()
-    varying = {r["pos"] for r in spread if r["range"] is not None and r["range"] > 0.0}
-    flag_positions = [p for p in range(n_numeric, n_features) if p in varying]
-    dropped = set(flag_positions[-1:])
-    return [p for p in range(n_features) if p in varying and p not in dropped]
-
-
-def train_linear(train: DataFrame, keep: list[int]):
-    lr = LinearRegression(
-        featuresCol="vec", labelCol="target", regParam=0.0, elasticNetParam=0.0,
-        fitIntercept=True, standardization=False, solver="normal",
-    )
-    return lr.fit(as_vectors(train, keep=keep))
+# A feature that varies by less than this within every location tells nothing there.
+LEAST_SPREAD = 1e-9
+
+
+def as_vectors(rows: DataFrame, col: str = "features") -> DataFrame:
+    """The feature array as an MLlib vector column ``vec``."""
+    return rows.withColumn("vec", array_to_vector(col))
+
+
+@dataclass(frozen=True)
+class LocationLinear:
+    """A linear model with a level of its own for each location and slopes that all share.
+
+    ``table`` has one row (location, level, slopes) per location of the training rows, and one
+    without a location whose level, the mean over these rows, serves all other locations.
+    """
+
+    table: DataFrame
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        common = self.table.where("location IS NULL").first()
+        levels = bounded_broadcast(self.table.where("location IS NOT NULL").select("location", "level"))
+        slopes = F.array(*[F.lit(b) for b in common["slopes"]])
+        part = F.aggregate(F.zip_with(slopes, F.slice("features", 1, len(common["slopes"])), lambda b, x: b * x), F.lit(0.0), lambda a, x: a + x)
+        return rows.join(levels, "location", "left").withColumn("prediction", F.coalesce("level", F.lit(common["level"])) + part).drop("level")
+
+    def save(self, path: str) -> None:
+        self.table.write.mode("overwrite").parquet(path)
+
+    @classmethod
+    def load(cls, path: str) -> LocationLinear:
+        return cls(SparkSession.active().read.parquet(path))
+
+
+def train_linear(train: DataFrame, n_numeric: int) -> LocationLinear:
+    """Least squares on the first ``n_numeric`` features and a flag for each location.
+
+    Once each location's means are taken off, the flags drop out of the problem: the slopes come
+    from the numeric features alone, and the levels from the means. So the equations stay
+    the same size for any number of locations, and predictions equal those of the full fit.
+    """
+    positions = range(n_numeric)
+    means = cut_lineage(train.groupBy("location").agg(
+        F.array(*[F.avg(F.get("features", i)) for i in positions]).alias("_x"), F.avg("target").alias("_y"), F.count(F.lit(1)).alias("_n"),
+    ))
+    joined = train.select("location", "features", "target").join(bounded_broadcast(means), "location")
+    inner = cut_lineage(joined.select(
+        F.zip_with(F.slice("features", 1, n_numeric), "_x", lambda x, m: x - m).alias("x"), (F.col("target") - F.col("_y")).alias("y")))
+    spread = inner.agg(*[F.max(F.abs(F.get("x", i))) for i in positions]).first()
+    varying = [i for i in positions if (spread[i] or 0.0) > LEAST_SPREAD]
+    slopes = [0.0] * n_numeric
+    if varying:
+        lr = LinearRegression(
+            featuresCol="vec", labelCol="y", regParam=0.0, elasticNetParam=0.0,
+            fitIntercept=False, standardization=False, solver="normal",
+        )
+        fitted = lr.fit(inner.withColumn("vec", array_to_vector(F.array(*[F.get("x", i) for i in varying]))))
+        for i, b in zip(varying, fitted.coefficients):
+            slopes[i] = float(b)
+    explained = sum((F.get("_x", i) * F.lit(b) for i, b in enumerate(slopes)), F.lit(0.0))
+    levels = means.select("location", (F.col("_y") - explained).alias("level"), "_n")
+    common = levels.agg(F.lit(None).cast("string").alias("location"), (F.sum(F.col("level") * F.col("_n")) / F.sum("_n")).alias("level"))
+    table = levels.drop("_n").unionByName(common).withColumn("slopes", F.array(*[F.lit(b) for b in slopes]))
+    return LocationLinear(cut_lineage(table))
 
 
 def train_random_forest(train: DataFrame):
@@ -64,7 +105,16 @@ def train_gradient_boosting(train: DataFrame):
     return gbt.fit(as_vectors(train))
 
 
-def predict(model, rows: DataFrame, keep: list[int] | None = None) -> DataFrame:
+def predict(model, rows: DataFrame) -> DataFrame:
     """Model predictions as a ``prediction`` column next to the input columns."""
-    scored = model.setFeaturesCol("vec").setPredictionCol("prediction").transform(as_vectors(rows, keep=keep))
-    return scored.drop("vec")
+    if isinstance(model, LocationLinear):
+        return model.predict(rows)
+    return model.setFeaturesCol("vec").setPredictionCol("prediction").transform(as_vectors(rows)).drop("vec")
+
+
+def save_model(model, path: str) -> None:
+    """Store a model in place of an earlier one."""
+    if isinstance(model, LocationLinear):
+        model.save(path)
+    else:
+        model.write().overwrite().save(path)

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, LinearRegressionModel, RandomForestRegressionModel
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,7 +29,7 @@ from swellkit.sources.tables import bounded_broadcast, readings
 
 KEY = FE.KEY
 MODEL_CLASSES = {
-    "linear_regression": LinearRegressionModel,
+    "linear_regression": MO.LocationLinear,
     "random_forest": RandomForestRegressionModel,
     "gradient_boosting": GBTRegressionModel,
 }
@@ -58,13 +58,15 @@ def prepare_rows(spark: SparkSession, base_dir: str, settings: Settings = DEFAUL
     names = FE.feature_names([r["location"] for r in index.orderBy("loc_pos").select("location").collect()])
     labelled = FE.with_split(FE.with_target(feats), settings)
     hot = FE.one_hot(labelled, index)
-    with_raw = hot.withColumn("raw", FE.raw_vector(hot))
-    train = with_raw.filter(F.col("split") == "train")
-    means, stds = FE.fit_scaling(train)
+    return Prepared(feats, index, names, *_fitted_features(hot.withColumn("raw", FE.raw_vector(hot))))
+
+
+def _fitted_features(with_raw: DataFrame) -> tuple[DataFrame, list, list, list]:
+    """Rows with scaled and imputed ``features``, and the statistics of the training rows for it."""
+    means, stds = FE.fit_scaling(with_raw.filter(F.col("split") == "train"))
     scaled = FE.apply_scaling(with_raw, means, stds)
     fills = FE.fit_imputation(scaled.filter(F.col("split") == "train"))
-    rows = cut_lineage(FE.apply_imputation(scaled, fills))
-    return Prepared(feats, index, names, rows, means, stds, fills)
+    return cut_lineage(FE.apply_imputation(scaled, fills)), means, stds, fills
 
 
 # -- feature queries ---------------------------------------------------------
@@ -107,27 +109,28 @@ def impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:
 def _fit(name: str, prep: Prepared):
     train = prep.rows.filter(F.col("split") == "train")
     if name == "linear_regression":
-        keep = MO.linear_positions(train, len(prep.names), len(FE.NUMERIC_FEATURES))
-        return MO.train_linear(train, keep), keep
+        return MO.train_linear(train, len(FE.NUMERIC_FEATURES))
     if name == "random_forest":
-        return MO.train_random_forest(train), None
-    return MO.train_gradient_boosting(train), None
+        return MO.train_random_forest(train)
+    return MO.train_gradient_boosting(train)
 
 
-def _test_predictions(model, keep, prep: Prepared) -> DataFrame:
-    test = prep.rows.filter(F.col("split") == "test")
-    return MO.predict(model, test, keep).select(*KEY, "target", "prediction")
+def _test_predictions(model, rows: DataFrame) -> DataFrame:
+    return MO.predict(model, rows.filter(F.col("split") == "test")).select(*KEY, "target", "prediction")
 
 
 def _train_one(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     prep = prepare_rows(spark, base_dir)
-    model, keep = _fit(name, prep)
-    return _test_predictions(model, keep, prep)
+    return _test_predictions(_fit(name, prep), prep.rows)
 
 
 def train_linear(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Least-squares predictions of next month's mean height for the test rows."""
-    return _train_one(spark, base_dir, "linear_regression")
+    """Least-squares predictions of next month's mean height for the test rows. The model knows
+    locations by name, so the rows carry no location flags."""
+    labelled = cut_lineage(FE.with_split(FE.with_target(monthly(spark, base_dir))))
+    rows = _fitted_features(labelled.withColumn("raw", FE.numeric_vector()))[0]
+    model = MO.train_linear(rows.filter(F.col("split") == "train"), len(FE.NUMERIC_FEATURES))
+    return _test_predictions(model, rows)
 
 
 def train_random_forest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,10 +170,9 @@ def forecast_training(spark: SparkSession, base_dir: str) -> DataFrame:
     n = {r["split"]: r["count"] for r in counts}
     scores, fitted = [], {}
     for name in MO.MODEL_ORDER:
-        model, keep = _fit(name, prep)
-        model.write().overwrite().save(f"{root}/models/{name}")
-        fitted[name] = (model, keep)
-        scores.append(ME.model_scores(_test_predictions(model, keep, prep), name))
+        fitted[name] = _fit(name, prep)
+        MO.save_model(fitted[name], f"{root}/models/{name}")
+        scores.append(ME.model_scores(_test_predictions(fitted[name], prep.rows), name))
     metrics = _select(scores[0].unionByName(scores[1]).unionByName(scores[2])).withColumns(
         {
             "train_samples": F.lit(n.get("train", 0)).cast("long"),
@@ -181,23 +183,16 @@ def forecast_training(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics.write.mode("overwrite").parquet(f"{root}/metrics")
     stored = spark.read.parquet(f"{root}/metrics")
     best = stored.filter("selected").first()["model_name"]
-    keep = fitted[best][1]
-    spec = [
-        (i, name, prep.means[i], prep.stds[i], prep.fills[i], keep is None or i in keep)
-        for i, name in enumerate(prep.names)
-    ]
-    spark.createDataFrame(
-        spec, "position int, feature string, mean double, std double, fill double, linear_input boolean"
-    ).write.mode("overwrite").parquet(f"{root}/feature_spec")
+    spec = [(i, name, prep.means[i], prep.stds[i], prep.fills[i]) for i, name in enumerate(prep.names)]
+    spark.createDataFrame(spec, "position int, feature string, mean double, std double, fill double").write.mode("overwrite").parquet(f"{root}/feature_spec")
     _check_reload(root, best, fitted[best], prep)
     return stored
 
 
-def _check_reload(root: str, name: str, fitted, prep: Prepared) -> None:
-    model, keep = fitted
+def _check_reload(root: str, name: str, model, prep: Prepared) -> None:
     reloaded = MODEL_CLASSES[name].load(f"{root}/models/{name}")
-    a = _test_predictions(model, keep, prep).withColumnRenamed("prediction", "a")
-    b = _test_predictions(reloaded, keep, prep).select(*KEY, F.col("prediction").alias("b"))
+    a = _test_predictions(model, prep.rows).withColumnRenamed("prediction", "a")
+    b = _test_predictions(reloaded, prep.rows).select(*KEY, F.col("prediction").alias("b"))
     worst = a.join(b, KEY, "inner").agg(F.max(F.abs(F.col("a") - F.col("b"))).alias("d")).first()["d"]
     if worst is not None and worst > 1e-9:
         raise RuntimeError(f"reloaded {name} model differs from the trained one by {worst}")
@@ -235,8 +230,7 @@ def _score_vectors(rows: DataFrame, stored: Stored, name: str | None = None) ->
     scaled = FE.apply_scaling(rows, [r["mean"] for r in spec], [r["std"] for r in spec])
     filled = FE.apply_imputation(scaled, [r["fill"] for r in spec])
     model = MODEL_CLASSES[name].load(f"{stored.root}/models/{name}")
-    keep = [r["position"] for r in spec if r["linear_input"]] if name == "linear_regression" else None
-    return MO.predict(model, filled, keep)
+    return MO.predict(model, filled)
 
 
 def select_best_model(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swellkit.forecast import features as FE
+from swellkit.forecast import models as MO
 from swellkit.plans import forecast
 
 
@@ -65,6 +66,24 @@ def test_linear_predictions_equal_least_squares(spark, sf_small, local_rows):
         assert math.isclose(g.prediction, want, rel_tol=1e-6, abs_tol=1e-6)
 
 
+def test_linear_model_for_thousands_of_locations(spark):
+    """Residuals of a least-squares fit sum to 0 in every location and with every feature."""
+    noise = F.rand(7) - 0.5
+    rows = spark.range(20_000).select(
+        (F.col("id") % 5_000).cast("string").alias("location"), F.array(F.randn(1), F.randn(2) + F.col("id") % 5_000, F.lit(3.0)).alias("features"))
+    rows = rows.withColumn("target", F.sqrt(F.col("location").cast("double")) + 2 * F.col("features")[0] - 0.5 * F.col("features")[1] + noise)
+    rows = rows.cache()
+    model = MO.train_linear(rows, 3)
+    left = MO.predict(model, rows).withColumn("r", F.col("target") - F.col("prediction"))
+    assert left.groupBy("location").agg(F.abs(F.sum("r")).alias("s")).agg(F.max("s")).first()[0] < 1e-6
+    sums = left.agg(F.sum(F.col("r") * F.col("features")[0]), F.sum(F.col("r") * F.col("features")[1]), F.stddev("r")).first()
+    assert abs(sums[0]) < 1e-5 and abs(sums[1]) < 1e-5 and 0.2 < sums[2] < 0.3
+    # A location without training rows gets the mean level.
+    new = spark.createDataFrame([("new", [0.0, 0.0, 3.0])], "location string, features array<double>")
+    levels = model.table.where("location IS NOT NULL").agg(F.avg("level")).first()[0]
+    assert math.isclose(MO.predict(model, new).first().prediction, levels, rel_tol=1e-9)
+
+
 def test_forest_predictions_within_training_targets(spark, sf_small, local_rows):
     targets = [r["target"] for r in local_rows if r["split"] == "train"]
     got = forecast.train_random_forest(spark, sf_small).agg(F.min("prediction"), F.max("prediction")).first()
