@@ -78,6 +78,16 @@ def storm_events(rows: DataFrame) -> DataFrame:
     )
 
 
+def merge_spans(spans: DataFrame, *by: str) -> DataFrame:
+    """Stretches of time from ``begins`` to ``ends``, those that overlap joined into one. Rows
+    that differ in ``by`` stay apart."""
+    by_begin = Window.partitionBy(*by).orderBy("begins", "ends")
+    earlier = F.max("ends").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
+    fresh = spans.select(*by, "begins", "ends").distinct().withColumn("_new", F.when(F.col("begins") <= earlier, 0).otherwise(1))
+    parts = fresh.withColumn("_part", F.sum("_new").over(by_begin)).groupBy(*by, "_part")
+    return parts.agg(F.min("begins").alias("begins"), F.max("ends").alias("ends")).drop("_part")
+
+
 def storm_periods(events: DataFrame, stations: DataFrame, hours_after: int) -> DataFrame:
     """The stretches of time that storms of each type cover at each station of their state,
     up to ``hours_after`` past their end. Overlapping stretches are merged, so a moment lies
@@ -85,12 +95,17 @@ def storm_periods(events: DataFrame, stations: DataFrame, hours_after: int) -> D
     places = stations.select(F.col("station_key").alias("location"), F.upper("state").alias("_state"))
     end = F.greatest("begin_time", F.coalesce("end_time", "begin_time")) + F.make_dt_interval(hours=F.lit(hours_after))
     spans = events.where("event_type is not null and begin_time is not null")
-    spans = spans.select(F.upper("state").alias("_state"), "event_type", F.col("begin_time").alias("begins"), end.alias("ends")).distinct()
-    by_begin = Window.partitionBy("_state", "event_type").orderBy("begins", "ends")
-    earlier = F.max("ends").over(by_begin.rowsBetween(Window.unboundedPreceding, -1))
-    fresh = spans.withColumn("_new", F.when(F.col("begins") <= earlier, 0).otherwise(1))
-    merged = fresh.withColumn("_part", F.sum("_new").over(by_begin)).groupBy("_state", "event_type", "_part")
-    return merged.agg(F.min("begins").alias("begins"), F.max("ends").alias("ends")).join(places, "_state").drop("_state", "_part")
+    spans = spans.select(F.upper("state").alias("_state"), "event_type", F.col("begin_time").alias("begins"), end.alias("ends"))
+    return merge_spans(spans, "_state", "event_type").join(places, "_state").drop("_state")
+
+
+def usable_readings(readings: DataFrame, stations: DataFrame, years: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """(location, time, wave_height_m) of the readings of ``years`` at known stations that have
+    a plausible height and a real date and time."""
+    time = F.try_make_timestamp(*[F.col(c) for c in ("year", "month", "day", "hour", "minute")], F.lit(0))
+    usable = readings.where(F.col("wave_height_m") < settings.max_height_m).join(years, "year", "left_semi")
+    usable = usable.join(stations.select(F.col("station_key").alias("location")), "location", "left_semi")
+    return usable.select("location", time.alias("time"), "wave_height_m").where("time is not null")
 
 
 def storm_wave_response(
@@ -103,10 +118,7 @@ def storm_wave_response(
     Readings are summed per station and minute first and meet the storm stretches of their
     station and day only.
     """
-    time = F.try_make_timestamp(*[F.col(c) for c in ("year", "month", "day", "hour", "minute")], F.lit(0))
-    usable = readings.where(F.col("wave_height_m") < settings.max_height_m).join(years, "year", "left_semi")
-    usable = usable.join(stations.select(F.col("station_key").alias("location")), "location", "left_semi")
-    minutes = usable.select("location", time.alias("time"), "wave_height_m").where("time is not null").groupBy("location", "time")
+    minutes = usable_readings(readings, stations, years, settings).groupBy("location", "time")
     minutes = minutes.agg(F.count(F.lit(1)).alias("n"), F.sum("wave_height_m").alias("total")).withColumn("date", F.to_date("time"))
     dates = F.explode(F.sequence(F.to_date("begins"), F.to_date("ends"))).alias("date")
     periods = storm_periods(events, stations, hours_after).select("location", "event_type", "begins", "ends", dates)

@@ -15,8 +15,9 @@ from swellkit.retrieval import answers as AN
 from swellkit.retrieval import chunking as CH
 from swellkit.retrieval import corpus as CO
 from swellkit.retrieval import embedding as EM
+from swellkit.retrieval import evaluation as EV
 from swellkit.retrieval import knn as KN
-from swellkit.session import job_dir, prepare
+from swellkit.session import cut_lineage, job_dir, prepare
 from swellkit.settings import DEFAULTS, Settings
 from swellkit.sources.tables import read_table
 
@@ -139,3 +140,19 @@ def answer_questions(
     passages = vectors.select(F.col("chunk_id").alias("neighbour_id"), F.col("text").alias("passage"))
     contexts = AN.assemble_context(neighbours, passages)
     return AN.answers(questions, contexts)
+
+
+def retrieval_evaluation(
+    spark: SparkSession, base_dir: str, settings: Settings = DEFAULTS, encoder: EM.BatchEncoder | None = None
+) -> DataFrame:
+    """Whether the longest paragraph of each knowledge file, asked as a question, finds a chunk
+    of that file among the nearest, with the given encoder or one fitted on the chunks."""
+    prepare(spark)
+    docs = CO.knowledge_documents(read_table(spark, base_dir, "kb_documents"))
+    chunks = cut_lineage(_numbered_chunks(CH.chunk_documents(docs, settings.chunk_size, settings.chunk_overlap)))
+    encode = encoder or partial(EM.encode, EM.fit_encoder(chunks))
+    asked = ordinal_within(EV.longest_paragraphs(docs).withColumn("_all", F.lit(0)), ["_all"], [F.col("source").asc()], "question_id")
+    asked = cut_lineage(asked.select("question_id", "source", "question"))
+    neighbours = KN.knn_join(encode(asked, "question"), encode(chunks), settings.top_k, query_id="question_id",
+                             query_vec="embedding", cand_id="chunk_id", cand_vec="embedding")
+    return EV.found_ranks(asked, neighbours, chunks, docs)
