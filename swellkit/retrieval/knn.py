@@ -1,38 +1,43 @@
 """Exact k-nearest-neighbour join by Euclidean distance, without a cross product.
 
-Candidates are grouped into cells around pivots (a few candidates chosen by a
-hash of their id). These facts keep the search exact:
-
-* the distances from a query to the pivots are distances to real candidates, so
-  the k-th smallest of them bounds the query's k-th neighbour distance (theta);
-* by the triangle inequality, a cell whose pivot lies farther than theta plus the
-  cell radius holds no candidate within theta, so it is skipped;
-* only candidates within theta can be among the k nearest, so each group keeps
-  at most k candidates per query before the final ranking.
-
-Distances are computed with NumPy over blocks of queries and candidates
-(``cogroup`` + ``applyInPandas``); both sides of a cell are cut into bounded
-blocks, so no task receives a group that grows with the data.
-
-Every candidate within theta is examined, hence the result equals a brute-force
-search, ties broken by candidate id. On clustered vectors only nearby cells
-meet; on vectors spread uniformly in many dimensions little can be pruned and the
-work approaches all pairs, as for any exact method.
+Candidates are grouped into cells around pivots, each going to its nearest one. The pivots are
+candidates themselves, chosen by a hash of their id, and their number grows with the data, so
+cells keep their size. The search takes two rounds:
+
+* each query first searches the cell it lies in, which gives a radius that holds k candidates;
+* it then visits only the cells that can reach into this radius. A candidate's distance is at
+  least the pivot's distance less the cell's radius, and at least half of what the pivot is
+  farther away than the nearest one (triangle inequality).
+
+Every candidate that can be among the k nearest is examined, hence the result equals a
+brute-force search, ties broken by candidate id. On clustered vectors only nearby cells meet;
+on vectors spread uniformly in many dimensions little can be pruned and the work approaches all
+pairs, as for any exact method. Both sides of a cell are cut into bounded blocks, so no task
+receives a group that grows with the data, and of equal candidates only those with the
+smallest ids take part.
 """
 
 from __future__ import annotations
 
-import math
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from swellkit.session import cut_lineage
+from swellkit.sources.tables import bounded_broadcast
+
 EPS = 1e-9
+PAIR_SCHEMA = "query_id bigint, cand_id bigint, distance double"
+RESULT_SCHEMA = "query_id bigint, neighbour_rank int, neighbour_id bigint, distance double"
+#: Rows whose distances to all pivots are held at a time, and the most memory for the pivots.
+PIVOT_CHUNK = 256
+PIVOT_BYTES = 64 << 20
 
 # Ship this module's functions with the task, so Python workers need not have the
 # package installed.
@@ -50,134 +55,135 @@ def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
     )
 
 
-def _pivot_distances(vec: Column, pivots: np.ndarray) -> Column:
-    """Distances from each vector to every pivot, vectorised with NumPy over Arrow
-    batches, a few hundred rows at a time to bound memory."""
+def _distances(vectors: pd.Series, pivots: np.ndarray):
+    """Distances of the vectors to all pivots, some rows at a time, and how far rounding in the
+    matrix product can shift them."""
+    p2 = np.square(pivots).sum(axis=1)
+    for start in range(0, len(vectors), PIVOT_CHUNK):
+        block = np.stack(vectors.iloc[start:start + PIVOT_CHUNK].to_numpy()).astype(np.float64)
+        b2 = np.square(block).sum(axis=1)[:, None]
+        yield start, np.sqrt(np.maximum(b2 + p2 - 2 * block @ pivots.T, 0.0)), EPS + 1e-6 * np.sqrt(b2 + p2.max())
 
-    @F.pandas_udf("array<double>")
-    def distances(vectors: pd.Series) -> pd.Series:
-        out = []
-        for start in range(0, len(vectors), PIVOT_CHUNK):
-            block = np.stack(vectors.iloc[start:start + PIVOT_CHUNK].to_numpy()).astype(np.float64)
-            d = np.sqrt(np.square(block[:, None, :] - pivots[None, :, :]).sum(axis=2))
-            out.extend(list(d))
-        return pd.Series(out, dtype=object)
 
-    return distances(vec)
+def _nearest_pivot(pivots):
+    """For each vector, its nearest pivot (``cell``) and the distance to it."""
 
+    @F.pandas_udf("cell int, to_pivot double")
+    def nearest(vectors: pd.Series) -> pd.DataFrame:
+        cells, near = [], []
+        for _, d, _ in _distances(vectors, pivots.value):
+            cells.append(d.argmin(axis=1))
+            near.append(d.min(axis=1))
+        return pd.DataFrame({"cell": np.concatenate(cells or [[]]).astype("int32"), "to_pivot": np.concatenate(near or [[]])})
 
-PAIR_SCHEMA = "query_id bigint, cand_id bigint, distance double"
-QUERY_CHUNK = 64
-PIVOT_CHUNK = 256
+    return nearest
+
+
+def _reachable_cells(pivots, radii):
+    """For each vector, the cells that can hold a candidate within its radius, apart from the
+    one it lies in. ``radii`` has the radius of each cell, below 0 for empty ones."""
+
+    @F.pandas_udf("array<int>")
+    def reachable(vectors: pd.Series, theta: pd.Series, cell: pd.Series) -> pd.Series:
+        out = []
+        for start, d, slack in _distances(vectors, pivots.value):
+            t = theta.to_numpy()[start:start + len(d), None]
+            own = cell.to_numpy()[start:start + len(d)]
+            reach = (d - radii.value <= t + slack) & (d - d.min(axis=1, keepdims=True) <= 2 * t + slack) | ~np.isfinite(d)
+            reach &= radii.value >= 0
+            reach[np.arange(len(d)), own] = False
+            out.extend(np.nonzero(row)[0].astype("int32") for row in reach)
+        return pd.Series(out, dtype=object)
+
+    return reachable
 
 
 def _block_top_k(k: int, exclude_self: bool):
-    """Per group (cell, candidate block, query block): exact distances of the
-    group's queries to its candidates, computed with NumPy a few queries at a time,
-    and each query's k nearest within theta (distance, then candidate id)."""
+    """Per pair of blocks, each query's k nearest candidates (distance, then candidate id).
+
+    A matrix product gives all distances up to rounding; those that can be among the k nearest
+    are computed exactly from the vectors' differences.
+    """
 
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "cand_id": pd.Series([], dtype="int64"),
-                              "distance": pd.Series([], dtype="float64")})
         if queries.empty or cands.empty:
-            return empty
-        cv = np.stack(cands["cand_vec"].to_numpy()).astype(np.float64)
-        cid = cands["cand_id"].to_numpy().astype(np.int64)
-        qv_all = np.stack(queries["q_vec"].to_numpy()).astype(np.float64)
-        qid_all = queries["query_id"].to_numpy().astype(np.int64)
-        theta_all = queries["_theta"].to_numpy()
-        out_q, out_c, out_d = [], [], []
-        for start in range(0, len(qid_all), QUERY_CHUNK):
-            qv = qv_all[start:start + QUERY_CHUNK]
-            qid = qid_all[start:start + QUERY_CHUNK]
-            theta = theta_all[start:start + QUERY_CHUNK]
-            dist = np.sqrt(np.square(qv[:, None, :] - cv[None, :, :]).sum(axis=2))
-            keep = dist <= theta[:, None]
-            if exclude_self:
-                keep &= qid[:, None] != cid[None, :]
-            for i in range(len(qid)):
-                idx = np.nonzero(keep[i])[0]
-                if idx.size == 0:
-                    continue
-                sel = idx[np.lexsort((cid[idx], dist[i, idx]))[:k]]
-                out_q.append(np.full(sel.size, qid[i], dtype=np.int64))
-                out_c.append(cid[sel])
-                out_d.append(dist[i, sel])
-        if not out_q:
-            return empty
-        return pd.DataFrame(
-            {"query_id": np.concatenate(out_q), "cand_id": np.concatenate(out_c), "distance": np.concatenate(out_d)}
-        )
+            return pd.DataFrame({"query_id": np.array([], "int64"), "cand_id": np.array([], "int64"), "distance": np.array([], "float64")})
+        c, q = np.stack(cands["cand_vec"].to_numpy()), np.stack(queries["q_vec"].to_numpy())
+        cid, qid = cands["cand_id"].to_numpy(), queries["query_id"].to_numpy()
+        c2, q2 = np.square(c).sum(axis=1), np.square(q).sum(axis=1)
+        rough = q2[:, None] + c2 - 2 * q @ c.T
+        rough[~np.isfinite(rough)] = np.inf
+        if exclude_self:
+            rough[qid[:, None] == cid] = np.inf
+        last = np.partition(rough, k - 1, axis=1)[:, k - 1] if k <= len(c) else np.full(len(q), np.inf)
+        rounding = 8 * (c.shape[1] + 4) * np.finfo(float).eps * (q2 + c2.max())
+        row, col = np.nonzero(rough <= (last + rounding)[:, None])
+        distance = np.sqrt(np.square(q[row] - c[col]).sum(axis=1))
+        usable = ~np.isnan(distance) & ~(exclude_self & (qid[row] == cid[col]))
+        row, col, distance = row[usable], col[usable], distance[usable]
+        order = np.lexsort((cid[col], distance, row))
+        row, col, distance = row[order], col[order], distance[order]
+        first = np.searchsorted(row, row)
+        best = np.arange(len(row)) - first < k
+        return pd.DataFrame({"query_id": qid[row[best]], "cand_id": cid[col[best]], "distance": distance[best]})
 
     return run
 
 
-def _per_cell(values: dict, p_count: int, default) -> Column:
-    return F.array(*[F.lit(values.get(c, default)) for c in range(p_count)])
-
-
-def _knn_same_dim(
-    queries: DataFrame, cands: DataFrame, k: int, exclude_self: bool, max_pivots: int, block_rows: int
-) -> DataFrame:
-    n = cands.count()
-    if n == 0:
-        return None
-    p_count = max(1, min(n, max_pivots, max(k + 1, int(math.sqrt(n)))))
-    pivot_rows = cands.orderBy(F.xxhash64("id"), "id").limit(p_count).collect()
-    pivots = np.array([r["vec"] for r in pivot_rows], dtype=np.float64)
-    pivot_ids = F.array(*[F.lit(r["id"]) for r in pivot_rows])
-
-    located = cands.withColumn("_pd", _pivot_distances(F.col("vec"), pivots)).select(
-        F.col("id").alias("cand_id"),
-        F.col("vec").alias("cand_vec"),
-        (F.array_position("_pd", F.array_min("_pd")) - F.lit(1)).cast("int").alias("cell"),
-        F.array_min("_pd").alias("to_pivot"),
-    )
-    cell_rows = located.groupBy("cell").agg(F.max("to_pivot").alias("r"), F.count(F.lit(1)).alias("n")).collect()
-    radii = _per_cell({r["cell"]: float(r["r"]) for r in cell_rows}, p_count, -1.0)
-
-    qd = F.col("_qd")
-    usable = F.transform(
-        F.sequence(F.lit(0), F.lit(p_count - 1)),
-        lambda i: F.when(
-            F.lit(exclude_self) & (F.get(pivot_ids, i) == F.col("query_id")), F.lit(float("inf"))
-        ).otherwise(F.get(qd, i)),
-    )
-    theta = F.coalesce(F.get(F.array_sort(usable), k - 1), F.lit(float("inf")))
-    probed = queries.select(F.col("id").alias("query_id"), F.col("vec").alias("q_vec")).withColumn(
-        "_qd", _pivot_distances(F.col("q_vec"), pivots)
-    ).withColumn("_theta", theta + F.lit(EPS))
-    cells = F.filter(
-        F.sequence(F.lit(0), F.lit(p_count - 1)),
-        lambda c: (F.get(radii, c) >= F.lit(0.0)) & (F.get(qd, c) - F.get(radii, c) <= F.col("_theta")),
-    )
-    visits = probed.withColumn("cell", F.explode(cells)).select("cell", "query_id", "q_vec", "_theta")
-    visit_rows = visits.groupBy("cell").count().collect()
-
-    # Both sides of a cell are cut into blocks of at most block_rows rows; each query
-    # block meets each candidate block once, so no group grows with the data.
-    cand_blocks = _per_cell({r["cell"]: max(1, math.ceil(r["n"] / block_rows)) for r in cell_rows}, p_count, 1)
-    query_blocks = _per_cell({r["cell"]: max(1, math.ceil(r["count"] / block_rows)) for r in visit_rows}, p_count, 1)
-    cb, qb = F.get(cand_blocks, F.col("cell")), F.get(query_blocks, F.col("cell"))
-    q_side = visits.withColumn("qblock", (F.abs(F.xxhash64("query_id")) % qb).cast("int")).withColumn(
-        "cblock", F.explode(F.sequence(F.lit(0), cb - F.lit(1)))
-    )
-    c_side = located.withColumn("cblock", (F.abs(F.xxhash64("cand_id")) % cb).cast("int")).withColumn(
-        "qblock", F.explode(F.sequence(F.lit(0), qb - F.lit(1)))
-    )
+def _search(visits: DataFrame, located: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
+    """The k nearest candidates of each query (query_id, q_vec) within each of its ``cells``.
+
+    Both sides of a cell are cut into blocks of about ``block_rows`` rows; each query block
+    meets each candidate block once.
+    """
+    def blocks(cells: DataFrame, name: str) -> DataFrame:
+        return cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+
+    sizes = blocks(located, "_cb").join(blocks(visits.select(F.explode("cells").alias("cell")), "_qb"), "cell")
+    sizes = bounded_broadcast(cut_lineage(sizes))
+    zero = F.lit(0).cast("long")
+    q_side = visits.select("query_id", "q_vec", F.explode("cells").alias("cell")).join(sizes, "cell").select(
+        "cell", F.pmod(F.xxhash64("query_id"), "_qb").alias("qblock"), F.explode(F.sequence(zero, F.col("_cb") - 1)).alias("cblock"),
+        "query_id", "q_vec")
+    c_side = located.join(sizes, "cell").select(
+        "cell", F.explode(F.sequence(zero, F.col("_qb") - 1)).alias("qblock"), F.pmod(F.xxhash64("cand_id"), "_cb").alias("cblock"),
+        "cand_id", "cand_vec")
     keys = ["cell", "cblock", "qblock"]
-    grouped = q_side.select(*keys, "query_id", "q_vec", "_theta").groupBy(*keys).cogroup(
-        c_side.select(*keys, "cand_id", "cand_vec").groupBy(*keys)
-    )
-    scored = grouped.applyInPandas(_block_top_k(k, exclude_self), PAIR_SCHEMA)
-    w = Window.partitionBy("query_id").orderBy(F.col("distance").asc(), F.col("cand_id").asc())
-    ranked = scored.withColumn("neighbour_rank", F.row_number().over(w))
-    return ranked.filter(F.col("neighbour_rank") <= F.lit(k)).select(
-        "query_id",
-        F.col("neighbour_rank").cast("int").alias("neighbour_rank"),
-        F.col("cand_id").alias("neighbour_id"),
-        "distance",
-    )
+    return q_side.groupBy(*keys).cogroup(c_side.groupBy(*keys)).applyInPandas(_block_top_k(k, exclude_self), PAIR_SCHEMA)
+
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
+    by_distance = Window.partitionBy("query_id").orderBy("distance", "cand_id")
+    return pairs.withColumn("neighbour_rank", F.row_number().over(by_distance)).where(F.col("neighbour_rank") <= k)
+
+
+def _knn_same_dim(queries: DataFrame, cands: DataFrame, dim: int, k: int, exclude_self: bool, cell_rows: int, block_rows: int) -> DataFrame:
+    spark = cands.sparkSession
+    # Of equal vectors, those with the smallest ids come first for every query.
+    copies = F.dense_rank().over(Window.partitionBy("vec").orderBy("id"))
+    cands = cut_lineage(cands.withColumn("_copy", copies).where(F.col("_copy") <= k + int(exclude_self)).drop("_copy"))
+    wanted = min(cands.count() // cell_rows + 1, max(1, PIVOT_BYTES // (8 * max(dim, 1))))
+    finite = cands.where(~F.exists("vec", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
+    chosen = finite.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vec").collect()
+    points = np.array([r["vec"] for r in chosen] or [[0.0] * dim], dtype=np.float64)
+    pivots = spark.sparkContext.broadcast(points)
+    near = _nearest_pivot(pivots)
+    located = cut_lineage(cands.select(F.col("id").alias("cand_id"), F.col("vec").alias("cand_vec"), near("vec").alias("_near")).select("cand_id", "cand_vec", "_near.*"))
+    # One row per pivot at most.
+    radii = np.full(len(points), -1.0)
+    for r in located.groupBy("cell").agg(F.max("to_pivot").alias("radius")).collect():
+        radii[r["cell"]] = np.inf if r["radius"] is None or not np.isfinite(r["radius"]) else r["radius"]
+
+    asked = cut_lineage(queries.select(F.col("id").alias("query_id"), F.col("vec").alias("q_vec"), near("vec")["cell"].alias("cell")))
+    first = cut_lineage(_ranked(_search(asked.withColumn("cells", F.array("cell")), located, k, exclude_self, block_rows), k))
+    if len(points) == 1:
+        return first
+    theta = first.where(F.col("neighbour_rank") == k).select("query_id", F.col("distance").alias("theta"))
+    reachable = _reachable_cells(pivots, spark.sparkContext.broadcast(radii))
+    bounded = asked.join(theta, "query_id", "left").withColumn("theta", F.coalesce("theta", F.lit(float("inf"))))
+    visits = cut_lineage(bounded.select("query_id", "q_vec", reachable("q_vec", "theta", "cell").alias("cells")))
+    second = _search(visits, located, k, exclude_self, block_rows)
+    return _ranked(first.drop("neighbour_rank").unionByName(second), k)
 
 
 def knn_join(
@@ -189,7 +195,7 @@ def knn_join(
     query_vec: str = "vec",
     cand_id: str = "id",
     cand_vec: str = "vec",
-    max_pivots: int = 64,
+    cell_rows: int = 4096,
     block_rows: int = 2048,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every query: (query_id, neighbour_rank,
@@ -197,19 +203,9 @@ def knn_join(
     vectors with NULL elements are ignored."""
     q = clean_vectors(queries, query_id, query_vec)
     c = clean_vectors(candidates, cand_id, cand_vec)
-    dims = [r["dim"] for r in c.select("dim").distinct().collect()]
-    parts = []
-    for d in sorted(dims):
-        part = _knn_same_dim(
-            q.filter(F.col("dim") == d), c.filter(F.col("dim") == d), k, exclude_self, max_pivots, block_rows
-        )
-        if part is not None:
-            parts.append(part)
+    dims = sorted(r["dim"] for r in c.select("dim").distinct().collect())
+    parts = [_knn_same_dim(q.filter(F.col("dim") == d), c.filter(F.col("dim") == d), d, k, exclude_self, cell_rows, block_rows) for d in dims]
     if not parts:
-        return queries.sparkSession.createDataFrame(
-            [], "query_id bigint, neighbour_rank int, neighbour_id bigint, distance double"
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return queries.sparkSession.createDataFrame([], RESULT_SCHEMA)
+    return reduce(DataFrame.unionByName, parts).select(
+        "query_id", F.col("neighbour_rank").cast("int").alias("neighbour_rank"), F.col("cand_id").alias("neighbour_id"), "distance")

@@ -9,6 +9,8 @@ import random
 import uuid
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from swellkit.plans import retrieval
 from swellkit.retrieval import chunking as CH
@@ -110,6 +112,29 @@ def test_knn_equals_brute_force(spark):
     assert got == _brute(vectors, 3, True)
 
 
+def test_knn_of_clustered_vectors_visits_nearby_cells_only(spark, monkeypatch):
+    """Forty made-up clusters far apart, one with many copies of a vector, away from the origin."""
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(40, 8)) * 50 + 1000
+    vectors = centres[np.arange(2000) % 40] + rng.normal(size=(2000, 8)) * 0.1
+    vectors[::40][:30] = vectors[0]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vec array<double>")
+    visited, search = [], KN._search
+
+    def counted(visits, *args):
+        visited.append(visits.agg(F.avg(F.size("cells"))).first()[0])
+        return search(visits, *args)
+
+    monkeypatch.setattr(KN, "_search", counted)
+    got = {(r.query_id, r.neighbour_rank): (r.neighbour_id, r.distance) for r in KN.knn_join(df, df, 3, exclude_self=True, cell_rows=20, block_rows=64).collect()}
+    assert len(visited) == 2 and visited[1] < 8
+    for i, v in enumerate(vectors):
+        d = np.sqrt(np.square(vectors - v).sum(axis=1))
+        want = [int(j) for j in np.lexsort((np.arange(2000), d)) if j != i][:3]
+        assert [got[i, r][0] for r in (1, 2, 3)] == want
+        assert [got[i, r][1] for r in (1, 2, 3)] == pytest.approx([d[j] for j in want])
+
+
 def test_knn_more_neighbours_than_candidates(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0])], "id long, vec array<double>")
     rows = KN.knn_join(df, df, 5, exclude_self=True).collect()
