@@ -68,3 +68,14 @@ def test_path_lengths_single_out_a_lone_row():
     scores = forest.anomaly(np.concatenate([x, [[9.0, -9.0, 9.0]]]))
     assert scores.argmax() == 500 and scores[:500].mean() < 0.55
     assert isolation.calibrate(scores, np.zeros(501, bool)) == np.inf
+
+
+def test_every_labelled_text_counts(spark):
+    """Made-up texts: the few junk ones are those that come last in a hash order of many."""
+    junk = "xxhash64(id) > 9200000000000000000"
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id", f"{junk} AS junk",
+        f"array_join(transform(sequence(1, 25), i -> concat('word', i * (1 + id % 7))), ' ') || if({junk}, repeat('|', 30), '') AS text")
+    found = quality.judge_quality(rows.select("doc_id", "text"), rows.selectExpr("doc_id", "NOT junk AS good"))
+    groups = found.join(rows, "doc_id").groupBy("junk", "kept").count().collect()
+    assert {(r.junk, r.kept) for r in groups} == {(True, False), (False, True)}
