@@ -12,9 +12,12 @@ cells keep their size. The search takes two rounds:
 Every candidate that can be among the k nearest is examined, hence the result equals a
 brute-force search, ties broken by candidate id. On clustered vectors only nearby cells meet;
 on vectors spread uniformly in many dimensions little can be pruned and the work approaches all
-pairs, as for any exact method. Both sides of a cell are cut into bounded blocks, so no task
-receives a group that grows with the data, and of equal candidates only those with the
-smallest ids take part.
+pairs, as for any exact method. Of equal candidates only those with the smallest ids take part.
+
+Neighbouring cell numbers form regions. A query goes to a region once, with the cells that it
+visits there, and both sides of a region are cut into blocks. There are about eight blocks a side
+until a block reaches its largest size, so up to then every vector is sent a fixed number of times
+however many there are, and no task receives more than a pair of blocks.
 """
 
 from __future__ import annotations
@@ -25,8 +28,9 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 from pyspark.sql.window import Window
 
 from swellkit.session import cut_lineage
@@ -38,6 +42,12 @@ RESULT_SCHEMA = "query_id bigint, neighbour_rank int, neighbour_id bigint, dista
 #: Rows whose distances to all pivots are held at a time, and the most memory for the pivots.
 PIVOT_CHUNK = 256
 PIVOT_BYTES = 64 << 20
+#: Blocks on each side of the search, as long as each has these many vectors at least and numbers at most.
+BLOCKS = 8
+LEAST_BLOCK = 2048
+BLOCK_NUMBERS = 1 << 24
+#: Queries and candidates whose distances are held at a time.
+QUERY_CHUNK, CAND_CHUNK = 1024, 4096
 
 # Ship this module's functions with the task, so Python workers need not have the
 # package installed.
@@ -45,12 +55,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def clean_vectors(df: DataFrame, id_col: str, vec_col: str) -> DataFrame:
-    """(id, vec as array<double>, dim) for rows whose vector and elements are all present."""
+    """(id, vec, dim) for rows whose vector and elements are all present. Single precision stays as
+    it is, for its size; any other numbers become doubles."""
     v = F.col(vec_col)
+    single = df.select(v).schema[0].dataType == ArrayType(FloatType())
     ok = v.isNotNull() & ~F.exists(v, lambda x: x.isNull())
     return df.filter(ok).select(
         F.col(id_col).alias("id"),
-        F.transform(v, lambda x: x.cast("double")).alias("vec"),
+        (v if single else F.transform(v, lambda x: x.cast("double"))).alias("vec"),
         F.size(v).alias("dim"),
     )
 
@@ -99,7 +111,8 @@ def _reachable_cells(pivots, radii):
 
 
 def _block_top_k(k: int, exclude_self: bool):
-    """Per pair of blocks, each query's k nearest candidates (distance, then candidate id).
+    """Per pair of blocks, each query's k nearest candidates (distance, then candidate id) within
+    its cells and its radius ``theta``.
 
     A matrix product gives all distances up to rounding; those that can be among the k nearest
     are computed exactly from the vectors' differences.
@@ -108,47 +121,76 @@ def _block_top_k(k: int, exclude_self: bool):
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         if queries.empty or cands.empty:
             return pd.DataFrame({"query_id": np.array([], "int64"), "cand_id": np.array([], "int64"), "distance": np.array([], "float64")})
+        cands = cands.sort_values("cell")
         c, q = np.stack(cands["cand_vec"].to_numpy()), np.stack(queries["q_vec"].to_numpy())
-        cid, qid = cands["cand_id"].to_numpy(), queries["query_id"].to_numpy()
-        c2, q2 = np.square(c).sum(axis=1), np.square(q).sum(axis=1)
-        rough = q2[:, None] + c2 - 2 * q @ c.T
-        rough[~np.isfinite(rough)] = np.inf
-        if exclude_self:
-            rough[qid[:, None] == cid] = np.inf
-        last = np.partition(rough, k - 1, axis=1)[:, k - 1] if k <= len(c) else np.full(len(q), np.inf)
-        rounding = 8 * (c.shape[1] + 4) * np.finfo(float).eps * (q2 + c2.max())
-        row, col = np.nonzero(rough <= (last + rounding)[:, None])
-        distance = np.sqrt(np.square(q[row] - c[col]).sum(axis=1))
-        usable = ~np.isnan(distance) & ~(exclude_self & (qid[row] == cid[col]))
-        row, col, distance = row[usable], col[usable], distance[usable]
+        cid, qid, cell = cands["cand_id"].to_numpy(), queries["query_id"].to_numpy(), cands["cell"].to_numpy()
+        visited = np.concatenate(queries["cells"].to_numpy())
+        visitor = np.repeat(np.arange(len(q)), queries["cells"].map(len))
+        # No candidate beyond this squared distance is among the k nearest.
+        limit = np.square(queries["theta"].to_numpy()) * (1 + 1e-12)
+        found = []
+
+        def compare(rows: np.ndarray, cols: slice) -> None:
+            some_q, some_c = q[rows].astype(np.float64), c[cols].astype(np.float64)
+            q2, c2 = np.square(some_q).sum(axis=1), np.square(some_c).sum(axis=1)
+            rough = q2[:, None] + c2 - 2 * some_q @ some_c.T
+            rough[~np.isfinite(rough)] = np.inf
+            if exclude_self and np.isin(qid[rows], cid[cols]).any():
+                rough[qid[rows][:, None] == cid[cols]] = np.inf
+            rounding = 8 * (c.shape[1] + 4) * np.finfo(float).eps * (q2 + c2.max())
+            crowded = np.flatnonzero(np.count_nonzero(rough <= (limit[rows] + rounding)[:, None], axis=1) > k)
+            last = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1] + rounding[crowded] if len(crowded) else np.zeros(0)
+            limit[rows[crowded]] = np.fmin(limit[rows[crowded]], last)
+            row, col = np.nonzero(rough <= (limit[rows] + rounding)[:, None])
+            distance = np.sqrt(np.square(some_q[row] - some_c[col]).sum(axis=1))
+            row, col = rows[row], col + cols.start
+            usable = ~np.isnan(distance) & ~(exclude_self & (qid[row] == cid[col]))
+            found.append((row[usable], col[usable], distance[usable]))
+
+        for this in np.unique(cell):
+            first, end = np.searchsorted(cell, [this, this + 1])
+            rows = visitor[visited == this]
+            for start in range(0, len(rows), QUERY_CHUNK):
+                for low in range(first, end, CAND_CHUNK):
+                    compare(rows[start:start + QUERY_CHUNK], slice(low, min(low + CAND_CHUNK, end)))
+        row, col, distance = (np.concatenate(part) for part in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         order = np.lexsort((cid[col], distance, row))
         row, col, distance = row[order], col[order], distance[order]
-        first = np.searchsorted(row, row)
-        best = np.arange(len(row)) - first < k
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
         return pd.DataFrame({"query_id": qid[row[best]], "cand_id": cid[col[best]], "distance": distance[best]})
 
     return run
 
 
-def _search(visits: DataFrame, located: DataFrame, k: int, exclude_self: bool, block_rows: int) -> DataFrame:
-    """The k nearest candidates of each query (query_id, q_vec) within each of its ``cells``.
+def _block_rows(rows: int, dim: int) -> int:
+    return max(1, min(max(rows // BLOCKS, LEAST_BLOCK), BLOCK_NUMBERS // max(dim, 1)))
+
 
-    Both sides of a cell are cut into blocks of about ``block_rows`` rows; each query block
-    meets each candidate block once.
+def _search(visits: DataFrame, located: DataFrame, k: int, exclude_self: bool, q_rows: int, c_rows: int, region_cells: int) -> DataFrame:
+    """The k nearest candidates of each query (query_id, q_vec) within each of its ``cells`` and
+    within its distance ``theta``.
+
+    The queries and the candidates of a region of ``region_cells`` cells are cut into blocks of
+    about ``q_rows`` and ``c_rows`` rows; each query block meets each candidate block once.
     """
-    def blocks(cells: DataFrame, name: str) -> DataFrame:
-        return cells.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+    def region(cell: Column) -> Column:
+        return F.floor(cell / region_cells).cast("int")
+
+    def blocks(regions: DataFrame, rows: int, name: str) -> DataFrame:
+        return regions.groupBy("region").agg(F.greatest(F.round(F.count(F.lit(1)) / rows), F.lit(1)).cast("long").alias(name))
 
-    sizes = blocks(located, "_cb").join(blocks(visits.select(F.explode("cells").alias("cell")), "_qb"), "cell")
+    located = located.withColumn("region", region(F.col("cell")))
+    visits = visits.select("*", F.explode(F.array_distinct(F.transform("cells", region))).alias("region"))
+    sizes = blocks(located, c_rows, "_cb").join(blocks(visits, q_rows, "_qb"), "region")
     sizes = bounded_broadcast(cut_lineage(sizes))
     zero = F.lit(0).cast("long")
-    q_side = visits.select("query_id", "q_vec", F.explode("cells").alias("cell")).join(sizes, "cell").select(
-        "cell", F.pmod(F.xxhash64("query_id"), "_qb").alias("qblock"), F.explode(F.sequence(zero, F.col("_cb") - 1)).alias("cblock"),
-        "query_id", "q_vec")
-    c_side = located.join(sizes, "cell").select(
-        "cell", F.explode(F.sequence(zero, F.col("_qb") - 1)).alias("qblock"), F.pmod(F.xxhash64("cand_id"), "_cb").alias("cblock"),
-        "cand_id", "cand_vec")
-    keys = ["cell", "cblock", "qblock"]
+    q_side = visits.join(sizes, "region").select(
+        "region", F.pmod(F.xxhash64("query_id"), "_qb").alias("qblock"), F.explode(F.sequence(zero, F.col("_cb") - 1)).alias("cblock"),
+        "query_id", "q_vec", "theta", F.filter("cells", lambda c: region(c) == F.col("region")).alias("cells"))
+    c_side = located.join(sizes, "region").select(
+        "region", F.explode(F.sequence(zero, F.col("_qb") - 1)).alias("qblock"), F.pmod(F.xxhash64("cand_id"), "_cb").alias("cblock"),
+        "cand_id", "cand_vec", "cell")
+    keys = ["region", "cblock", "qblock"]
     return q_side.groupBy(*keys).cogroup(c_side.groupBy(*keys)).applyInPandas(_block_top_k(k, exclude_self), PAIR_SCHEMA)
 
 
@@ -157,12 +199,13 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.withColumn("neighbour_rank", F.row_number().over(by_distance)).where(F.col("neighbour_rank") <= k)
 
 
-def _knn_same_dim(queries: DataFrame, cands: DataFrame, dim: int, k: int, exclude_self: bool, cell_rows: int, block_rows: int) -> DataFrame:
+def _knn_same_dim(queries: DataFrame, cands: DataFrame, dim: int, k: int, exclude_self: bool, cell_rows: int, block_rows: int | None) -> DataFrame:
     spark = cands.sparkSession
     # Of equal vectors, those with the smallest ids come first for every query.
     copies = F.dense_rank().over(Window.partitionBy("vec").orderBy("id"))
     cands = cut_lineage(cands.withColumn("_copy", copies).where(F.col("_copy") <= k + int(exclude_self)).drop("_copy"))
-    wanted = min(cands.count() // cell_rows + 1, max(1, PIVOT_BYTES // (8 * max(dim, 1))))
+    n = cands.count()
+    wanted = min(n // cell_rows + 1, max(1, PIVOT_BYTES // (8 * max(dim, 1))))
     finite = cands.where(~F.exists("vec", lambda x: F.isnan(x) | (F.abs(x) == float("inf"))))
     chosen = finite.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vec").collect()
     points = np.array([r["vec"] for r in chosen] or [[0.0] * dim], dtype=np.float64)
@@ -175,14 +218,17 @@ def _knn_same_dim(queries: DataFrame, cands: DataFrame, dim: int, k: int, exclud
         radii[r["cell"]] = np.inf if r["radius"] is None or not np.isfinite(r["radius"]) else r["radius"]
 
     asked = cut_lineage(queries.select(F.col("id").alias("query_id"), F.col("vec").alias("q_vec"), near("vec")["cell"].alias("cell")))
-    first = cut_lineage(_ranked(_search(asked.withColumn("cells", F.array("cell")), located, k, exclude_self, block_rows), k))
+    q_rows, c_rows = block_rows or _block_rows(asked.count(), dim), block_rows or _block_rows(n, dim)
+    blocks = q_rows, c_rows, max(1, c_rows * len(points) // max(n, 1))
+    own = asked.withColumns({"cells": F.array("cell"), "theta": F.lit(float("inf"))})
+    first = cut_lineage(_ranked(_search(own, located, k, exclude_self, *blocks), k))
     if len(points) == 1:
         return first
     theta = first.where(F.col("neighbour_rank") == k).select("query_id", F.col("distance").alias("theta"))
     reachable = _reachable_cells(pivots, spark.sparkContext.broadcast(radii))
     bounded = asked.join(theta, "query_id", "left").withColumn("theta", F.coalesce("theta", F.lit(float("inf"))))
-    visits = cut_lineage(bounded.select("query_id", "q_vec", reachable("q_vec", "theta", "cell").alias("cells")))
-    second = _search(visits, located, k, exclude_self, block_rows)
+    visits = cut_lineage(bounded.select("query_id", "q_vec", "theta", reachable("q_vec", "theta", "cell").alias("cells")))
+    second = _search(visits, located, k, exclude_self, *blocks)
     return _ranked(first.drop("neighbour_rank").unionByName(second), k)
 
 
@@ -196,7 +242,7 @@ def knn_join(
     cand_id: str = "id",
     cand_vec: str = "vec",
     cell_rows: int = 4096,
-    block_rows: int = 2048,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """The ``k`` nearest candidates of every query: (query_id, neighbour_rank,
     neighbour_id, distance). Vectors of different lengths are never compared;

@@ -135,6 +135,30 @@ def test_knn_of_clustered_vectors_visits_nearby_cells_only(spark, monkeypatch):
         assert [got[i, r][1] for r in (1, 2, 3)] == pytest.approx([d[j] for j in want])
 
 
+def test_knn_sends_spread_vectors_a_few_times_only(spark, monkeypatch):
+    """Made-up vectors without clusters, so that every query visits all forty cells."""
+    vectors = np.random.default_rng(6).normal(size=(2000, 16))
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id bigint, vec array<double>")
+    sent, top_k = spark.sparkContext.accumulator(0), KN._block_top_k
+
+    def counted(*args):
+        run = top_k(*args)
+
+        def count(queries, cands):
+            sent.add(len(queries) + len(cands))
+            return run(queries, cands)
+
+        return count
+
+    monkeypatch.setattr(KN, "_block_top_k", counted)
+    result = KN.knn_join(df, df, 3, exclude_self=True, cell_rows=50)
+    got = {(r.query_id, r.neighbour_rank): r.neighbour_id for r in result.collect()}
+    assert 4000 <= sent.value <= 12_000
+    for i in range(0, 2000, 97):
+        order = np.argsort(np.square(vectors - vectors[i]).sum(axis=1), kind="stable")
+        assert [got[i, r] for r in (1, 2, 3)] == order[1:4].tolist()
+
+
 def test_knn_more_neighbours_than_candidates(spark):
     df = spark.createDataFrame([(1, [0.0, 0.0]), (2, [1.0, 0.0])], "id long, vec array<double>")
     rows = KN.knn_join(df, df, 5, exclude_self=True).collect()
