@@ -130,16 +130,16 @@ def answer_questions(
 ) -> DataFrame:
     """Every question answered at once: encoded with the index's encoder, matched to
     its three nearest chunks, the chunks assembled into a context and the answer
-    template filled."""
+    template filled. Questions in the same words share one search."""
     prepare(spark)
     vectors, encode = _index(spark, base_dir, encoder)
     questions = read_table(spark, base_dir, "questions")
-    encoded = encode(questions, "question")
-    neighbours = KN.knn_join(encoded, vectors, settings.top_k, query_id="question_id", query_vec="embedding",
+    wordings = cut_lineage(AN.wordings(questions))
+    neighbours = KN.knn_join(encode(wordings, "question"), vectors, settings.top_k, query_id="wording_id", query_vec="embedding",
                              cand_id="chunk_id", cand_vec="embedding")
     passages = vectors.select(F.col("chunk_id").alias("neighbour_id"), F.col("text").alias("passage"))
     contexts = AN.assemble_context(neighbours, passages)
-    return AN.answers(questions, contexts)
+    return AN.answers(questions, wordings, contexts)
 
 
 def retrieval_evaluation(

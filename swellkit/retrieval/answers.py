@@ -24,10 +24,17 @@ def assemble_context(neighbours: DataFrame, passages: DataFrame) -> DataFrame:
     )
 
 
-def answers(questions: DataFrame, contexts: DataFrame) -> DataFrame:
-    """(question_id, question, context, answer) for every question; a question with
-    no retrieved passage gets an empty context."""
-    joined = questions.join(contexts, questions["question_id"] == contexts["query_id"], "left")
+def wordings(questions: DataFrame) -> DataFrame:
+    """(question, wording_id): every different question text once, named by the smallest id
+    of the questions that have it."""
+    return questions.groupBy("question").agg(F.min("question_id").alias("wording_id"))
+
+
+def answers(questions: DataFrame, wordings: DataFrame, contexts: DataFrame) -> DataFrame:
+    """(question_id, question, context, answer) for every question, with the context found for
+    its wording; a question with no retrieved passage gets an empty context."""
+    found = wordings.join(contexts, wordings["wording_id"] == contexts["query_id"]).select(F.col("question").alias("_wording"), "context")
+    joined = questions.join(found, F.col("question").eqNullSafe(F.col("_wording")), "left")
     ctx = F.coalesce(F.col("context"), F.lit(""))
     return joined.select(
         "question_id",

@@ -171,3 +171,22 @@ def test_answers_cover_every_question(spark, sf_small):
     assert answers.count() == questions.count()
     sample = answers.filter("length(context) > 0").first()
     assert sample.question in sample.answer and sample.context in sample.answer
+
+
+def test_questions_in_the_same_words_share_one_search(spark, sf_tiny, monkeypatch):
+    """Made-up questions, one asked forty times and one without text."""
+    texts = ["When is the reef calm?"] * 40 + ["Which buoy reports the highest waves?", None, None]
+    asked = spark.createDataFrame(list(enumerate(texts)), "question_id bigint, question string")
+    read, search, searched = retrieval.read_table, KN.knn_join, []
+
+    def counted(queries, *args, **named):
+        searched.append(queries.count())
+        return search(queries, *args, **named)
+
+    monkeypatch.setattr(retrieval, "read_table", lambda s, d, name: asked if name == "questions" else read(s, d, name))
+    monkeypatch.setattr(KN, "knn_join", counted)
+    rows = retrieval.answer_questions(spark, sf_tiny).collect()
+    assert searched == [3]
+    assert sorted((r.question_id, r.question) for r in rows) == list(enumerate(texts))
+    assert all(r.context and r.context in r.answer for r in rows)
+    assert len({r.answer for r in rows}) == 3
